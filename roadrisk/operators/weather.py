@@ -114,7 +114,7 @@ def local_time(seconds: Column, zone: Column, fixed_offsets: bool = False) -> Co
 
 
 def normalize_weather(payloads: DataFrame, zones: DataFrame, fixed_offsets: bool = False,
-                      zero_is_missing: bool = False) -> tuple[DataFrame, DataFrame]:
+                      zero_is_missing: bool = False, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Raw station-day responses to the 12-column observation table, plus the rejects.
 
     A payload is usable when its body is valid JSON with an observations
@@ -127,7 +127,8 @@ def normalize_weather(payloads: DataFrame, zones: DataFrame, fixed_offsets: bool
 
     The zone table has one row per station and is broadcast.  Returns
     ``(observations, quarantine)``; the quarantine keeps the raw row with a
-    ``reason``.
+    ``reason``.  Payload columns named in ``keep`` are carried to each
+    observation row.
     """
     parsed = parse_payloads(payloads).join(F.broadcast(zones), "airport_code", "left")
     ok = F.col("observations").isNotNull() & F.col("timezone").isNotNull()
@@ -137,8 +138,8 @@ def normalize_weather(payloads: DataFrame, zones: DataFrame, fixed_offsets: bool
     quarantine = (parsed.where(~ok)
                   .select("airport_code", "req_day", "fetched_at", "body", reason.alias("reason")))
     obs = (parsed.where(ok)
-           .select("airport_code", "req_day", "timezone", F.inline("observations")))
-    out = obs.select(
+           .select(*keep, "airport_code", "req_day", "timezone", F.inline("observations")))
+    out = obs.select(*keep,
         "airport_code", "req_day",
         local_time(F.col("valid_time_gmt"), F.col("timezone"), fixed_offsets).alias("obs_time"),
         _fahrenheit(F.col("temp"), zero_is_missing).alias("temperature"),
