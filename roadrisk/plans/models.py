@@ -111,7 +111,8 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TUNE_GRID = [300, 400, 500, 600, 700, 800]
-TUNE_SETTINGS = dict(depth=3, rate=0.01, min_rows=5, subsample=0.6, columns="0.9", seed=233)
+TUNE_SETTINGS = dict(depth=3, rate=0.01, min_rows=M.rows_for_child_weight(5), subsample=0.6, columns="0.9",
+                     seed=233)
 
 
 def _f1_by_stage(scored: DataFrame, stages: list[int]) -> DataFrame:
