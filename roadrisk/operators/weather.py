@@ -125,12 +125,14 @@ def normalize_weather(payloads: DataFrame, zones: DataFrame, fixed_offsets: bool
     missing temperature, dew point, wind speed and rain, as the original
     fetcher did.
 
-    The zone table has one row per station and is broadcast.  Returns
+    The zone table has one row per station code seen in the accidents; it
+    is not hinted, so adaptive execution broadcasts it once its measured
+    size is under the broadcast threshold and shuffles it otherwise.  Returns
     ``(observations, quarantine)``; the quarantine keeps the raw row with a
     ``reason``.  Payload columns named in ``keep`` are carried to each
     observation row.
     """
-    parsed = parse_payloads(payloads).join(F.broadcast(zones), "airport_code", "left")
+    parsed = parse_payloads(payloads).join(zones, "airport_code", "left")
     ok = F.col("observations").isNotNull() & F.col("timezone").isNotNull()
     reason = (F.when(F.try_parse_json("body").isNull(), F.lit("malformed_json"))
               .when(F.col("observations").isNull(), F.lit("no_observations"))
@@ -192,7 +194,7 @@ def upsert_weather_history(stored: DataFrame, payloads: DataFrame, zones: DataFr
 
 def replaced_days(latest: DataFrame, zones: DataFrame) -> DataFrame:
     """Station-days whose latest usable payload replaces the stored rows (even with no observations)."""
-    return latest.join(F.broadcast(zones), "airport_code", "left_semi").select("airport_code", "req_day")
+    return latest.join(zones, "airport_code", "left_semi").select("airport_code", "req_day")
 
 
 def pending_weather_requests(requests: DataFrame, weather_obs: DataFrame, payloads: DataFrame) -> DataFrame:
