@@ -141,3 +141,47 @@ def test_labelled_examples_properties(spark, sf001):
     negatives = ex.where("label = 0")
     assert negatives.where("id IS NOT NULL OR severity IS NOT NULL OR city IS NOT NULL").count() == 0
     assert negatives.groupBy("start_lat", "start_lng", "start_hour2").count().where("count > 1").count() == 0
+
+
+def _reason(body, code, zoned):
+    try:
+        doc = json.loads(body) if body is not None else None
+    except ValueError:
+        doc = None
+    if doc is None:
+        return "malformed_json"
+    if not isinstance(doc, dict) or not isinstance(doc.get("observations"), list):
+        return "no_observations"
+    if code not in zoned:
+        return "unknown_station_zone"
+    return None
+
+
+def test_weather_quarantine_matches_python_reasons(spark, odd):
+    got = sorted((r.airport_code, r.req_day, repr(r.fetched_at), r.reason)
+                 for r in jobs.weather_quarantine(spark, odd).collect())
+    con = duck(odd)
+    zoned = {r[0] for r in con.sql("SELECT DISTINCT airport_code FROM accident_raw "
+                                   "WHERE airport_code IS NOT NULL AND timezone IS NOT NULL").fetchall()}
+    payloads = spark.read.parquet(f"{odd}/weather_payload.parquet").collect()
+    expected = sorted((p.airport_code, p.req_day, repr(p.fetched_at), _reason(p.body, p.airport_code, zoned))
+                      for p in payloads if _reason(p.body, p.airport_code, zoned) is not None)
+    assert got and got == expected
+    assert {r[3] for r in got} <= {"malformed_json", "no_observations", "unknown_station_zone"}
+
+
+def test_negative_examples_are_quiet_hours_of_accident_days(spark, odd):
+    neg = jobs.negative_examples(spark, odd).cache()
+    assert neg.columns == labelling.EXAMPLE_COLUMNS
+    same = jobs.labelled_examples(spark, odd).where("label = 0")
+    assert sorted(map(repr, rows_of(neg))) == sorted(map(repr, rows_of(same)))
+    dated = labelling.dated_accidents(spark.read.parquet(f"{odd}/accident_raw.parquet")).collect()
+    busy = {(r.start_lat, r.start_lng, r.start_hour) for r in dated}
+    days = {(r.start_lat, r.start_lng, r.airport_code, r.start_hour.date()) for r in dated}
+    rows = neg.collect()
+    assert rows
+    for r in rows:
+        hour = dt.datetime.strptime(r.start_hour2, "%Y-%m-%d %H:%M:%S")
+        assert r.label == 0 and r.id is None
+        assert (r.start_lat, r.start_lng, hour) not in busy
+        assert (r.start_lat, r.start_lng, r.airport_code, hour.date()) in days
