@@ -36,3 +36,16 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     dl = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+
+
+# Radii in metres of the rings drawn around a request on the hotspot map.
+RING_METRES = [500, 1000, 1500]
+
+
+def distance_ring(distance_km: Column, rings: list[int] = RING_METRES) -> Column:
+    """The smallest ring radius (metres) holding a distance, NULL beyond the largest ring."""
+    out = None
+    for r in sorted(rings):
+        cond = distance_km * 1000 <= r
+        out = F.when(cond, F.lit(r)) if out is None else out.when(cond, F.lit(r))
+    return out.otherwise(F.lit(None).cast("int"))

@@ -175,3 +175,20 @@ def flatten_sequences(seqs: DataFrame, length: int = 3) -> DataFrame:
     """One wide row per sequence: every feature of every step, ``s0_...`` oldest first."""
     cols = [F.col("steps")[i][c].alias(f"s{i}_{c}") for i in range(length) for c in TREE_FEATURES]
     return seqs.select(*cols, "label", *[c for c in ("split",) if c in seqs.columns])
+
+
+def union_aligned(parts: list[DataFrame], fill: int = 0, keep_null: tuple[str, ...] = ()) -> DataFrame:
+    """Bag union of tables with differing columns, columns in sorted-name order.
+
+    A column that a part lacks is ``fill`` there (NULL for the columns named
+    in ``keep_null``), so indicator columns missing on one side read as 0.
+    """
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    types = dict(out.dtypes)
+    numeric = [c for c in out.columns if c not in keep_null
+               and types[c] in ("int", "bigint", "smallint", "tinyint", "double", "float")]
+    have = [set(p.columns) for p in parts]
+    missing = [c for c in numeric if not all(c in h for h in have)]
+    return out.fillna(fill, subset=missing).select(*sorted(out.columns))

@@ -115,6 +115,22 @@ WEATHER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in WEATHER_FIE
 WEATHER_COLUMNS = [n for n, _ in WEATHER_FIELDS]
 WEATHER_MEASURES = WEATHER_COLUMNS[3:11]
 
+# A labelled site-hour: weather of the hour, the hour itself, road flags, the
+# accident's own columns (NULL on label-0 rows), month and label.  Times stay
+# text, as exported.
+_ACCIDENT_TYPES = dict(ACCIDENT_FIELDS)
+EXAMPLE_FIELDS: list[tuple[str, T.DataType]] = [
+    *[("time", T.StringType()) if n == "obs_time" else (n, t) for n, t in WEATHER_FIELDS],
+    ("start_hour2", T.StringType()),
+    *[(n, t) for n, t in ACCIDENT_FIELDS if isinstance(t, T.BooleanType)],
+    *[(n, _ACCIDENT_TYPES[n]) for n in (
+        "id", "source", "severity", "start_time", "end_time", "start_lat", "start_lng", "end_lat", "end_lng",
+        "distance_mi", "description", "street", "city", "county", "state", "zipcode", "country", "timezone")],
+    ("month_y", T.IntegerType()),
+    ("label", T.IntegerType()),
+]
+EXAMPLE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in EXAMPLE_FIELDS])
+
 # The 25 weather-condition tokens the risk models know, in alphabetical order.
 CONDITION_VOCABULARY = [
     "Cloud", "Cloudy", "Drizzle", "Dust", "Fair", "Fog", "Grains", "Hail", "Haze",
