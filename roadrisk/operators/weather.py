@@ -250,12 +250,15 @@ def weather_coverage(acc: DataFrame, weather_obs: DataFrame, payloads: DataFrame
                 F.count_if(F.col("_fetched").isNotNull()).alias("days_fetched")))
     obs_hours = (weather_obs.select("airport_code", hour_floor(parse_local_time("obs_time")).alias("hour"))
                  .where(F.col("hour").isNotNull()).distinct().withColumn("_w", F.lit(True)))
-    rows = acc.where(F.col("airport_code").isNotNull()).select(
-        "airport_code", hour_floor(first_datetime("start_time")).alias("hour"))
+    # Accidents are counted per station-hour first, so the join meets
+    # station-hours rather than accident rows.
+    rows = (acc.where(F.col("airport_code").isNotNull())
+            .groupBy("airport_code", hour_floor(first_datetime("start_time")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n")))
     per_station = (rows.join(obs_hours, ["airport_code", "hour"], "left")
                    .groupBy("airport_code").agg(
-                       F.count(F.lit(1)).alias("accidents"),
-                       F.count_if(F.col("_w").isNotNull()).alias("accidents_with_weather")))
+                       F.sum("n").alias("accidents"),
+                       F.sum(F.when(F.col("_w").isNotNull(), F.col("n")).otherwise(0)).alias("accidents_with_weather")))
     out = per_station.join(days, "airport_code", "left")
     return out.select("airport_code",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
