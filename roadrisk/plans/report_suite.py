@@ -12,14 +12,16 @@ from roadrisk.sources.tables import accidents
 
 
 def write_reports(table: DataFrame, path: str) -> None:
-    """One headered CSV per report under ``path/<report>``, rows in published order.
+    """One headered CSV per report under ``path/report=<name>``, rows in published order.
 
-    ``table`` is the small long table, so each report is a single sorted file.
+    ``table`` is the small long table.  One write job serves every report:
+    rows are hash-partitioned by report, so each report is one task and one
+    file, and sorted by report and position, an order the partitioned writer
+    keeps.
     """
-    for name in S.REPORTS:
-        (table.where(F.col("report") == name).orderBy("ord")
-         .select("key1", "key2", "num_accidents").coalesce(1)
-         .write.mode("overwrite").option("header", True).csv(f"{path}/{name}"))
+    (table.select("report", "key1", "key2", "num_accidents", "ord")
+     .repartition("report").sortWithinPartitions("report", "ord").drop("ord")
+     .write.mode("overwrite").option("header", True).partitionBy("report").csv(path))
 
 
 def report_suite(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

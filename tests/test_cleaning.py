@@ -59,7 +59,7 @@ def test_report_suite_equals_each_report(spark, odd):
         mine = [(r["key1"], r["key2"], r["num_accidents"]) for r in rows if r["report"] == name]
         expected = _formatted(getattr(report_jobs, name)(spark, odd))
         assert mine == expected, name
-        files = glob.glob(f"{path}/{name}/*.csv")
+        files = glob.glob(f"{path}/report={name}/*.csv")
         assert len(files) == 1
         with open(files[0]) as fh:
             lines = list(csv.reader(fh))
