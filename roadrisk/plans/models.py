@@ -200,7 +200,8 @@ def train_sequence_boosted(spark: SparkSession, data_dir: str, n_trees: int = 10
     home = model_home(spark, data_dir, "sequence_boosted")
     seqs, cols = _sequence_tables(spark, data_dir)
     train = seqs.where("split = 'train'")
-    model = M.fit_boosted(train, cols, n_trees=n_trees, depth=6, rate=0.01, subsample=0.6, min_rows=1, seed=233)
+    model = M.fit_boosted(train, cols, n_trees=n_trees, depth=6, rate=0.01, subsample=0.6,
+                          min_rows=M.rows_for_child_weight(5), seed=233)
     model.write().overwrite().save(f"{home}/model")
     ev = M.evaluate(M.score(model, seqs.where("split = 'test'")))
     return ev.select(F.lit(train.count()).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
