@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,14 @@ def test_holdout_year_split(spark, sf001):
     import math
     assert out.where("split = 'test'").count() == math.ceil(n2016 / 10)
     assert out.where("split = 'test' AND year <> 2016").count() == 0
+
+
+def test_sequences_are_balanced_run_ends(spark, sf001):
+    rows = jobs.sequence_features(spark, sf001).collect()
+    ends = [(r.start_lat, r.start_lng, r.end_hour, r.label) for r in jobs.consecutive_hours(spark, sf001).collect()]
+    labels = Counter(r.label for r in rows)
+    assert labels[0] == labels[1] > 0
+    assert labels[0] == min(Counter(e[3] for e in ends).values())
+    assert all(len(r.steps) == 3 for r in rows)
+    assert {(r.start_lat, r.start_lng, r.end_hour, r.label) for r in rows} <= set(ends)
+    assert sum(r.split == "test" for r in rows) == len(rows) // 10

@@ -123,3 +123,14 @@ def test_local_surrogates_shape(spark, small_model):
                                       [*FLAGS, *CONDITION_COLUMNS], n=100).collect()
     assert len(out) == 5
     assert all(len(r["weights"]) == len(TREE_FEATURES) and 0 <= r["prob"] <= 1 for r in out)
+
+
+def test_network_and_sequence_models_split_exactly(spark, sf0001):
+    n_flat = FE.network_features(jobs._examples(spark, sf0001)).count()
+    net = jobs.train_mlp(spark, sf0001, passes=2).collect()[0]
+    assert net["n_train"] + net["n_test"] == n_flat and net["n_test"] == math.ceil(n_flat / 10)
+    n_seq = FE.sequence_features(jobs._examples(spark, sf0001)).count()
+    for result in (jobs.train_sequence_mlp(spark, sf0001, passes=2).collect()[0],
+                   jobs.train_sequence_boosted(spark, sf0001, n_trees=3).collect()[0]):
+        assert result["n_train"] + result["n_test"] == n_seq and result["n_test"] == n_seq // 10
+        assert 0.0 <= result["accuracy"] <= 1.0
