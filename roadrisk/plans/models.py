@@ -130,15 +130,22 @@ def _f1_by_stage(scored: DataFrame, stages: list[int]) -> DataFrame:
 
 
 def tune_boosted(spark: SparkSession, data_dir: str, grid: list[int] = TUNE_GRID, folds: int = 5) -> DataFrame:
-    """Five-fold cross-validated F1 per tree count; the best setting is refitted on all train rows and saved.
+    """Five-fold cross-validated F1 per tree count; the best setting is refitted on all train rows and saved."""
+    _, home = risk_model(spark, data_dir)
+    return run_tune_boosted(spark, home, grid, folds)
+
+
+def run_tune_boosted(spark: SparkSession, home: str, grid: list[int] = TUNE_GRID, folds: int = 5) -> DataFrame:
+    """Cross-validate tree counts on the train rows of the split saved in ``home``.
 
     Each fold fits one model with the largest tree count and scores the
     held-out fold after every count in the grid: the first t trees of a
     boosted model are a t-tree boosted model.  Folds train in parallel
     threads, so their Spark jobs share the cluster.  Fold membership is a
-    seeded hash of the row, so repeated rows stay in one fold.
+    seeded hash of the row, so repeated rows stay in one fold.  The best
+    count (ties: fewer trees) is refitted on all train rows and saved in
+    ``home/tuned``.
     """
-    _, home = risk_model(spark, data_dir)
     train = (spark.read.parquet(f"{home}/split").where("split = 'train'").drop("split")
              .withColumn("fold", F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 1), *[F.col(c) for c in TREE_FEATURES],
                                                    F.col("label")), F.lit(folds))))

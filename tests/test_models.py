@@ -134,3 +134,15 @@ def test_network_and_sequence_models_split_exactly(spark, sf0001):
                    jobs.train_sequence_boosted(spark, sf0001, n_trees=3).collect()[0]):
         assert result["n_train"] + result["n_test"] == n_seq and result["n_test"] == n_seq // 10
         assert 0.0 <= result["accuracy"] <= 1.0
+
+
+def test_tuning_picks_the_best_count(spark, small_model):
+    home, _ = small_model
+    rows = jobs.run_tune_boosted(spark, home, grid=[2, 4], folds=2).collect()
+    assert sorted(r["num_trees"] for r in rows) == [2, 4]
+    assert all(0.0 <= r["mean_f1"] <= 1.0 for r in rows)
+    best = [r for r in rows if r["best"]]
+    top = max(rows, key=lambda r: (r["mean_f1"], -r["num_trees"]))
+    assert len(best) == 1 and best[0]["num_trees"] == top["num_trees"]
+    tuned = PipelineModel.load(f"{home}/tuned")
+    assert tuned.stages[-1].getNumTrees == top["num_trees"]
