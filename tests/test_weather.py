@@ -157,13 +157,15 @@ def _reason(body, code, zoned):
     return None
 
 
-def test_weather_quarantine_matches_python_reasons(spark, odd):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_weather_quarantine_matches_python_reasons(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     got = sorted((r.airport_code, r.req_day, repr(r.fetched_at), r.reason)
-                 for r in jobs.weather_quarantine(spark, odd).collect())
-    con = duck(odd)
+                 for r in jobs.weather_quarantine(spark, data_dir).collect())
+    con = duck(data_dir)
     zoned = {r[0] for r in con.sql("SELECT DISTINCT airport_code FROM accident_raw "
                                    "WHERE airport_code IS NOT NULL AND timezone IS NOT NULL").fetchall()}
-    payloads = spark.read.parquet(f"{odd}/weather_payload.parquet").collect()
+    payloads = spark.read.parquet(f"{data_dir}/weather_payload.parquet").collect()
     expected = sorted((p.airport_code, p.req_day, repr(p.fetched_at), _reason(p.body, p.airport_code, zoned))
                       for p in payloads if _reason(p.body, p.airport_code, zoned) is not None)
     assert got and got == expected
