@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,27 +33,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs keep intermediate tables, models and outputs there so that any
-    executor can read them after another is lost.  When the session names no
-    folder and runs in local mode, a private folder is made and registered as
-    the checkpoint folder; on a cluster the setting is required.
+    executor can read them after another is lost.  A session that names no
+    checkpoint folder gets one inside its warehouse, which all executors share
+    too.  Spark creates the folders when it writes to them.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="roadrisk-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    else:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(base)
-    path = "/".join([base.rstrip("/"), "roadrisk", *parts])
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work")
+    return "/".join([sc.getCheckpointDir().rstrip("/"), "roadrisk", *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
