@@ -147,8 +147,9 @@ def severity_in_top(acc: DataFrame, key: str, k: int) -> DataFrame:
     so the raw table is scanned once and only k keys are broadcast back.
     """
     pairs = acc.groupBy(key, "severity").agg(_n())
-    top = (pairs.where(F.col(key).isNotNull() & F.col("severity").isNotNull())
-           .groupBy(key).agg(F.sum(COUNT).alias("known"))
+    # Tested inside the sum: a filter would reach the scan, and the two uses of the aggregate could not share it.
+    known = F.when(F.col(key).isNotNull() & F.col("severity").isNotNull(), F.col(COUNT))
+    top = (pairs.groupBy(key).agg(F.sum(known).alias("known")).where("known is not null")
            .orderBy(F.desc("known"), F.asc(key)).limit(k).select(key))
     return (pairs.join(F.broadcast(top), key, "left_semi")
             .select("severity", key, COUNT)

@@ -26,6 +26,7 @@ from roadrisk.operators import trees
 from roadrisk.operators.sampling import split_train_test
 from roadrisk.plans.common import log, output_dir
 from roadrisk.schema import CONDITION_VOCABULARY, TREE_FEATURES
+from roadrisk.session import path_exists
 from roadrisk.sources.tables import read_table
 
 SPLIT_SEED = 2330
@@ -47,13 +48,17 @@ def load_meta(spark: SparkSession, home: str) -> dict:
     return json.loads(spark.read.text(f"{home}/meta").first()[0])
 
 
+def write_split(spark: SparkSession, examples: DataFrame, home: str) -> DataFrame:
+    """Balance and encode the examples, split off exactly ceil(n/10) test rows, and save them in ``home``."""
+    split = split_train_test(FE.tree_features(examples), 0.1, SPLIT_SEED)
+    split.write.mode("overwrite").parquet(f"{home}/split")
+    return spark.read.parquet(f"{home}/split")
+
+
 def run_train_risk_model(spark: SparkSession, examples: DataFrame, home: str, **params) -> DataFrame:
     """Balance, encode, split (exactly ceil(n/10) test rows), fit on train, save, evaluate on test."""
     settings = {**M.BOOSTED, **params}
-    feats = FE.tree_features(examples)
-    split = split_train_test(feats, 0.1, SPLIT_SEED)
-    split.write.mode("overwrite").parquet(f"{home}/split")
-    split = spark.read.parquet(f"{home}/split")
+    split = write_split(spark, examples, home)
     model = M.fit_boosted(split.where("split = 'train'"), TREE_FEATURES, **settings)
     model.write().overwrite().save(f"{home}/model")
     _save_meta(spark, f"{home}/meta", {"features": TREE_FEATURES, "vocabulary": CONDITION_VOCABULARY,
@@ -79,12 +84,10 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
     """The saved risk model of a data folder (trained first when missing) and its folder."""
     home = model_home(spark, data_dir)
-    try:
-        return PipelineModel.load(f"{home}/model"), home
-    except Exception:
+    if not path_exists(spark, f"{home}/meta"):  # written after the model
         log.info("no saved risk model in %s; training it", home)
         train_risk_model(spark, data_dir).collect()
-        return PipelineModel.load(f"{home}/model"), home
+    return PipelineModel.load(f"{home}/model"), home
 
 
 def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +134,9 @@ def _f1_by_stage(scored: DataFrame, stages: list[int]) -> DataFrame:
 
 def tune_boosted(spark: SparkSession, data_dir: str, grid: list[int] = TUNE_GRID, folds: int = 5) -> DataFrame:
     """Five-fold cross-validated F1 per tree count; the best setting is refitted on all train rows and saved."""
-    _, home = risk_model(spark, data_dir)
+    home = model_home(spark, data_dir)
+    if not path_exists(spark, f"{home}/split/_SUCCESS"):
+        write_split(spark, _examples(spark, data_dir), home)
     return run_tune_boosted(spark, home, grid, folds)
 
 
@@ -235,7 +240,9 @@ def train_sequence_mlp(spark: SparkSession, data_dir: str, hidden: tuple[int, ..
 def feature_gain(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Features of the saved risk model ranked by mean gain per split, named from its feature order.
 
-    The node table of the saved model is aggregated by Spark; names come
+    A split's gain is the loss it saves over all rows of its node: MLlib keeps
+    it per row, so it is multiplied by the node's rows.  The node table of the
+    saved model is aggregated by Spark; names come
     from the feature order saved with the model.
     """
     model, home = risk_model(spark, data_dir)
@@ -243,7 +250,7 @@ def feature_gain(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     gbt_uid = model.stages[-1].uid
     nodes = spark.read.parquet(f"{home}/model/stages/{len(model.stages) - 1}_{gbt_uid}/data")
     splits = nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        F.col("nodeData.split.featureIndex").alias("idx"), F.col("nodeData.gain").alias("gain"))
+        F.col("nodeData.split.featureIndex").alias("idx"), (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"))
     name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("idx") + 1)
     mean = splits.groupBy("idx").agg(F.avg("gain").alias("mean_gain")).select(name.alias("feature"), "mean_gain")
     top = mean.orderBy(F.desc("mean_gain"), "feature").limit(k)

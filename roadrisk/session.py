@@ -44,6 +44,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([sc.getCheckpointDir().rstrip("/"), "roadrisk", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads; a failing store raises its error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under :func:`work_dir` for one run's scratch output."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])

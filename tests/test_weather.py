@@ -62,6 +62,28 @@ def _payload(spark, code, day, fetched, observations, raw=None):
     return (code, day, fetched, body)
 
 
+def test_history_gains_new_station_days_and_loses_emptied_ones(spark):
+    """Made-up observations: K2 is stored after the first run, and the latest fetch of K1 holds nothing."""
+    def stored(*codes):
+        rows = [tuple({"airport_code": c, "req_day": f"2022070{i + 1}", "obs_time": f"2022-07-0{i + 1} 05:53:00"}.get(f) for f in
+                      W.WEATHER_COLUMNS) for i, c in enumerate(codes)]
+        kinds = {"airport_code": "string", "req_day": "string", "obs_time": "string", "wind": "string", "condition": "string"}
+        return spark.createDataFrame(rows, ", ".join(f"{c} {kinds.get(c, 'double')}" for c in W.WEATHER_COLUMNS))
+
+    def merge(table, fetched):
+        payloads = spark.createDataFrame(fetched, "airport_code string, req_day string, fetched_at timestamp, body string")
+        found = jobs.run_weather_upsert(spark, f"{root}/history", table, payloads, zones, f"{root}/quarantine")
+        return sorted(r.airport_code for r in found.collect())
+
+    root = fresh_dir(spark, "test-growing-history")
+    zones = spark.createDataFrame([("K1", "US/Central"), ("K2", "US/Central")], "airport_code string, timezone string")
+    assert merge(stored("K1"), []) == ["K1"]
+    assert merge(stored("K1", "K2"), []) == ["K1", "K2"]
+    empty = _payload(spark, "K1", "20220701", dt.datetime(2023, 1, 1), [])
+    assert merge(stored("K1", "K2"), [empty]) == ["K2"]
+    assert merge(stored("K1", "K2"), [empty]) == ["K2"]
+
+
 def test_local_time_and_units(spark):
     # Made-up responses: 2016-07-15 12:00 UTC at a Central station; one observation lacks keys.
     t = int(dt.datetime(2016, 7, 15, 12, 0, tzinfo=dt.timezone.utc).timestamp())
