@@ -67,14 +67,15 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / ranges))
     docs = docs.withColumn("range", F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / width), F.lit(-1)).cast("long"))
     order = Window.orderBy("range")
-    firsts = docs.groupBy("range").agg(F.min(key).alias("first_key"))
+    firsts = docs.select("range").distinct()
     firsts = firsts.select(F.coalesce(F.lag("range").over(order), F.max("range").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("for"), "first_key")
-    heads = docs.join(firsts, F.col(key).eqNullSafe(F.col("first_key"))).select(
-        F.col("for"), *(F.col(c).alias(f"head_{c}") for c in columns)).dropDuplicates(["for"])
+        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("for"), "range")
     row = Window.partitionBy("range").orderBy(key)
     docs = docs.select("*", *(F.lead(c).over(row).alias(f"lead_{c}") for c in columns),
-                       F.lead(F.lit(True)).over(row).alias("inner"))
+                       F.lead(F.lit(True)).over(row).alias("inner"), F.lag(F.lit(True)).over(row).alias("later"))
+    # Taken from the sorted ranges, so the texts are shuffled once for both uses.
+    heads = docs.where("later is null").join(firsts.withColumnRenamed("range", "own"), F.col("range") == F.col("own")).select(
+        "for", *(F.col(c).alias(f"head_{c}") for c in columns))
     return docs.join(heads, F.col("range") == F.col("for"), "left").select(
-        *(c for c in docs.columns if not c.startswith("lead_") and c not in ("range", "inner")),
+        *(c for c in docs.columns if not c.startswith("lead_") and c not in ("range", "inner", "later")),
         *(F.when(F.col("inner"), F.col(f"lead_{c}")).otherwise(F.col(f"head_{c}")).alias(f"next_{c}") for c in columns))
