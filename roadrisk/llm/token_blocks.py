@@ -25,7 +25,7 @@ BLOCK = 4096
 SHARE = 0.95
 SEGMENT_IDS = 1 << 18
 #: Words that a Python worker keeps encoded; a full table starts anew, which changes no result.
-TABLE_WORDS = 600_000
+TABLE_WORDS = 1_000_000
 SEGMENTS = ("shard int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary")
 
 
@@ -76,6 +76,8 @@ class WordTable:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        letters = "The QUICK Brown FOX Jumps OVER A Lazy DOG"
+        self.lowers = self.tokenizer.encode(letters).ids == self.tokenizer.encode(letters.lower()).ids
         self.table: dict[str, bytes] = {}
 
     def _add(self, words: list[str]) -> None:
@@ -88,10 +90,15 @@ class WordTable:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         table = self.table
         new = [w for w in set().union(*split) if w not in table]
-        # A full stop or comma after a letter is a token of its own, so such a word shares its stem's ids.
-        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
-        self._add(list({*(stems.get(w, w) for w in new), ".", ","} - table.keys()))
-        table.update((w, table[stem] + table[w[-1]]) for w, stem in stems.items())
+        # A full stop or comma after a letter is a token of its own, so such a word shares its stem's ids.  Special
+        # tokens are told apart by case; other ASCII words have the ids of their lower case, if the tokenizer lowers it.
+        stems = {}
+        for w in new:
+            end = w[-1:] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else ""
+            stem = w[:-1] if end else w
+            stems[w] = (stem.lower() if self.lowers and stem.isascii() and "<" not in stem else stem, end)
+        self._add(list({*(stem for stem, _ in stems.values()), ".", ",", ""} - table.keys()))
+        table.update([(w, table[stem] + table[end]) for w, (stem, end) in stems.items()])
         return [b"".join(map(table.__getitem__, words)) for words in split]
 
 
@@ -166,5 +173,6 @@ def read(spark: SparkSession, path: str) -> DataFrame:
               .select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")))
     found = segments.select("shard", "start", "doc_ids", "lengths", "payload").mapInArrow(
         documents, "shard int, doc_id long, local_start long, n_tokens long, ids binary")
-    return found.join(shards, "shard").select(
+    # One row for each partition that wrote segments.
+    return found.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("base") + F.col("local_start")).alias("start"), "n_tokens", "ids")
