@@ -180,7 +180,8 @@ def repeated_spans(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     ``texts`` has ``id``, a long that names the text, and ``text``.  Texts
     under ``LENGTH`` bytes and texts without a repeat have no row.
     """
-    named = texts.mapInArrow(_named_runs, _RUNS)
+    # The joins would add this test to one use of the counts only, and the other could not share their shuffle.
+    named = texts.mapInArrow(_named_runs, _RUNS).where("core is not null and hull is not null")
     hulls = named.groupBy("core", "hull").agg(F.count("*").alias("n"))
     cores = hulls.groupBy("core").agg(F.sum("n").alias("seen"), F.count("*").alias("hulls")).where("seen > 1")
     judged = checkpoint(named.join(hulls.join(cores, "core").select("core", "hull", "n", "hulls"), ["core", "hull"]))
