@@ -27,6 +27,7 @@ def _csv(df, path, **options):
 
 def test_read_coordinates_many_parts(spark):
     base = fresh_dir(spark, "test-coords")
+    os.makedirs(base.removeprefix("file:"))
     for i, lines in enumerate([["Start_Lat,Start_Lng,Other", "34.1,-118.2,x", "35,-117,y"],
                                ["Start_Lat,Start_Lng,Other", "bad,-118.5,z", "36.5,,w"]]):
         with open(os.path.join(base.removeprefix("file:"), f"part{i}.csv"), "w") as fh:
