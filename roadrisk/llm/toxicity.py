@@ -23,6 +23,8 @@ SAMPLE_ROWS = 20_000
 TERMS = 4096
 BUCKET_BITS = 22
 FACTORS = 8
+#: Rows that one step of the fit looks at.
+BATCH_ROWS = 2048
 #: Standard deviations by which a term's toxic rows must depart from chance.
 LEAST_DEPARTURE = 3
 #: Besides whole words, beginnings of so many bytes are terms, so that a word is known in its other forms.
@@ -98,6 +100,7 @@ def fit(terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int =
         decay: float = 1e-4, seed: int = 0) -> FactorizationMachine:
     """Fit the log loss with Adam on the terms that depart most from independence of the label.
 
+    Each step looks at the next ``BATCH_ROWS`` rows in a shuffled order.
     ``terms`` holds the terms of all rows one after another, ``counts`` how
     many each row has.  Without rows, or with one label only, the model is
     constant.
@@ -121,18 +124,28 @@ def fit(terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int =
     inside = place[column] >= 0
     column, row = place[column[inside]], row[inside]
 
+    draws = np.random.default_rng(seed)
     model = FactorizationMachine(known[kept], bias, np.zeros((len(kept), 1 + FACTORS)))
-    model.weights[:, 1:] = np.random.default_rng(seed).normal(0, 0.05, (len(kept), FACTORS))
+    model.weights[:, 1:] = draws.normal(0, 0.05, (len(kept), FACTORS))
+    if n > BATCH_ROWS:
+        place = draws.permutation(n)
+        row, labels = place[row], labels[np.argsort(place)]
+        order = np.argsort(row, kind="stable")
+        column, row = column[order], row[order]
+    starts = np.arange(0, n, BATCH_ROWS)
+    batches = [(column[a:b], row[a:b] - start, labels[start:start + BATCH_ROWS])
+               for start, a, b in zip(starts, *np.searchsorted(row, [starts, starts + BATCH_ROWS]), strict=True)]
     slope, power = np.zeros((2, len(kept) + 1, 1 + FACTORS))
     for step in range(1, steps + 1):
-        margin, sums = model.margins(column, row, n)
+        column, row, labels = batches[step % len(batches)]
+        margin, sums = model.margins(column, row, len(labels))
         error = _probability(margin) - labels
         gradient = np.zeros_like(slope)
         gradient[:-1, 0] = np.bincount(column, error[row], len(kept))
         own = error[row][:, None] * (sums[row] - model.weights[column, 1:])
         for f in range(FACTORS):
             gradient[:-1, 1 + f] = np.bincount(column, own[:, f], len(kept))
-        gradient /= n
+        gradient /= len(labels)
         gradient[:-1] += decay * model.weights
         gradient[-1, 0] = error.mean()
         slope = 0.9 * slope + 0.1 * gradient
