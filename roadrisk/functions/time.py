@@ -8,23 +8,13 @@ from pyspark.sql import functions as F
 DATETIME_SHAPE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 
 
-def first_datetime_text(col: Column | str) -> Column:
-    """The first ``yyyy-MM-dd HH:mm:ss`` substring of a text column, or NULL.
-
-    A trailing fraction (``.000000000``) is ignored because the shape ends at
-    the seconds.  Text that holds no such substring, or one that is not a real
-    date-time (month 13, 30 February, hour 24), gives NULL.
-    """
-    col = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_extract(col, DATETIME_SHAPE, 0)
-    return F.when(text.try_cast("timestamp_ntz").isNotNull(), text)
-
-
 def first_datetime(col: Column | str) -> Column:
     """The first valid ``yyyy-MM-dd HH:mm:ss`` date-time in a text column as a zone-less timestamp."""
     col = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_extract(col, DATETIME_SHAPE, 0)
-    return text.try_cast("timestamp_ntz")
+    first = F.regexp_extract(col, DATETIME_SHAPE, 0).try_cast("timestamp_ntz")
+    # Only text whose first date is not a real one is searched for others.
+    read = F.transform(F.regexp_extract_all(col, F.lit(DATETIME_SHAPE), F.lit(0)), lambda t: t.try_cast("timestamp_ntz"))
+    return F.coalesce(first, F.get(F.filter(read, lambda t: t.isNotNull()), F.lit(0)))
 
 
 def parse_local_time(col: Column | str) -> Column:
@@ -65,9 +55,3 @@ def weekday_name(day_of_week: Column | str) -> Column:
     day = F.col(day_of_week) if isinstance(day_of_week, str) else day_of_week
     # 2023-01-01 was a Sunday.
     return F.date_format(F.date_add(F.lit("2023-01-01").cast("date"), day - 1), "EEEE")
-
-
-def monday_weekday(ts: Column | str) -> Column:
-    """Day of the week with Monday = 0 ... Sunday = 6."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.weekday(ts)

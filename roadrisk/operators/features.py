@@ -26,12 +26,19 @@ NETWORK_FEATURES = [*CONDITION_COLUMNS, *sorted(["temperature", "humidity", "sta
                     "hour_sin", "hour_cos", "month_sin", "month_cos"]
 # Per-step columns of a sequence that stay the same at one site.
 SITE_FEATURES = ["start_lat", "start_lng", *FLAGS]
+# Words that sequences read as another condition.
+SEQUENCE_ALIASES = {"Sand": "Dust"}
 
 
-def condition_token(col: Column | str) -> Column:
-    """Last blank-separated word of a condition phrase, trailing blanks ignored ('Fair / Windy' -> 'Windy')."""
+def condition_token(col: Column | str, aliases: dict[str, str] | None = None) -> Column:
+    """Last blank-separated word of a condition phrase, trailing blanks ignored ('Fair / Windy' -> 'Windy').
+
+    A word that is a key of ``aliases`` is read as its value.
+    """
     col = F.col(col) if isinstance(col, str) else col
     token = F.regexp_extract(col, r"(\S+)\s*$", 1)
+    for word, meaning in (aliases or {}).items():
+        token = F.when(token == word, F.lit(meaning)).otherwise(token)
     return F.when(token != "", token)
 
 
@@ -66,7 +73,8 @@ def flag_ints() -> list[Column]:
     return [F.col(f).cast("int").alias(f) for f in FLAGS]
 
 
-def tree_columns(df: DataFrame, ts: str = "ts", keep: list | None = None) -> DataFrame:
+def tree_columns(df: DataFrame, ts: str = "ts", keep: list | None = None,
+                 aliases: dict[str, str] | None = None) -> DataFrame:
     """The 45 flat features in sorted-name order, then label (and any ``keep`` columns)."""
     cols = {
         "temperature": F.col("temperature").cast("double"),
@@ -77,7 +85,7 @@ def tree_columns(df: DataFrame, ts: str = "ts", keep: list | None = None) -> Dat
         "hour": F.hour(ts),
         "weekday": F.weekday(ts),
     }
-    token = condition_token("condition")
+    token = condition_token("condition", aliases)
     for word in CONDITION_VOCABULARY:
         cols[condition_column(word)] = F.coalesce((token == F.lit(word)).cast("int"), F.lit(0))
     for f in FLAGS:
@@ -88,9 +96,7 @@ def tree_columns(df: DataFrame, ts: str = "ts", keep: list | None = None) -> Dat
 
 def tree_features(examples: DataFrame, seed: int = 233, keep: list | None = None) -> DataFrame:
     """Balanced flat training table: 45 features in sorted-name order plus label."""
-    usable = usable_examples(examples)
-    balanced = balance_classes(usable, seed)
-    return tree_columns(balanced, keep=keep)
+    return balance_classes(tree_columns(usable_examples(examples), keep=keep), seed)
 
 
 def network_columns(df: DataFrame, ts: str = "ts", closed_period: bool = False) -> DataFrame:
@@ -109,7 +115,7 @@ def network_columns(df: DataFrame, ts: str = "ts", closed_period: bool = False)
 
 def network_features(examples: DataFrame, seed: int = 233, closed_period: bool = False) -> DataFrame:
     """Balanced training table for the neural model: cyclic time, no weekday."""
-    return network_columns(balance_classes(usable_examples(examples), seed), closed_period=closed_period)
+    return balance_classes(network_columns(usable_examples(examples), closed_period=closed_period), seed)
 
 
 def example_profile(examples: DataFrame) -> DataFrame:
@@ -162,7 +168,7 @@ def sequence_features(examples: DataFrame, length: int = 3, seed: int = 233, tes
     windowing; the test share is rounded down.
     """
     marked = mark_runs(usable_examples(examples), length)
-    encoded = tree_columns(marked, keep=[F.col("hour").alias("site_hour"), "_ends_run"])
+    encoded = tree_columns(marked, keep=[F.col("hour").alias("site_hour"), "_ends_run"], aliases=SEQUENCE_ALIASES)
     step = F.struct(*[F.col(c) for c in TREE_FEATURES])
     w = Window.partitionBy(*SITE).orderBy("site_hour", "label").rowsBetween(-(length - 1), 0)
     seqs = (encoded.withColumn("steps", F.collect_list(step).over(w)).where("_ends_run")
@@ -171,9 +177,16 @@ def sequence_features(examples: DataFrame, length: int = 3, seed: int = 233, tes
     return split_train_test(balanced, test, seed + 1, round_up=False)
 
 
-def flatten_sequences(seqs: DataFrame, length: int = 3) -> DataFrame:
-    """One wide row per sequence: every feature of every step, ``s0_...`` oldest first."""
-    cols = [F.col("steps")[i][c].alias(f"s{i}_{c}") for i in range(length) for c in TREE_FEATURES]
+def flatten_sequences(seqs: DataFrame, length: int = 3, static_once: bool = False) -> DataFrame:
+    """One wide row per sequence: every feature of every step, ``s0_...`` oldest first.
+
+    With ``static_once``, the features of the site come once, under their own
+    names and before the steps.
+    """
+    site = SITE_FEATURES if static_once else []
+    steps = [c for c in TREE_FEATURES if c not in site]
+    cols = [F.col("steps")[0][c].alias(c) for c in site]
+    cols += [F.col("steps")[i][c].alias(f"s{i}_{c}") for i in range(length) for c in steps]
     return seqs.select(*cols, "label", *[c for c in ("split",) if c in seqs.columns])
 
 

@@ -358,11 +358,6 @@ def year_comparison(acc: DataFrame, part: str = "month", years: list[int] = YEAR
             .orderBy("position"))
 
 
-def _series(report: str, df: DataFrame, sort_col: str, label: Column) -> DataFrame:
-    return df.select(F.lit(report).alias("report"), F.col(sort_col).cast("double").alias("o"),
-                     label.alias("l"), F.col(COUNT).alias("c"))
-
-
 def report_series(acc: DataFrame) -> DataFrame:
     """Five served bar-chart series as aligned label and count arrays.
 

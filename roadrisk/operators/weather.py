@@ -122,8 +122,7 @@ def normalize_weather(payloads: DataFrame, zones: DataFrame, fixed_offsets: bool
     observation.  Temperatures become F (unrounded); wind and gust mph,
     pressure inHg and rain inches, each to two decimals.  A missing field is
     NULL, a missing gust 0.  ``zero_is_missing`` writes -1000 for zero or
-    missing temperature, dew point, wind speed and rain, as the original
-    fetcher did.
+    missing temperature, dew point, wind speed, pressure and rain.
 
     The zone table has one row per station code seen in the accidents; it
     is not hinted, so adaptive execution broadcasts it once its measured
@@ -150,7 +149,7 @@ def normalize_weather(payloads: DataFrame, zones: DataFrame, fixed_offsets: bool
         F.col("wdir_cardinal").alias("wind"),
         _convert(F.col("wspd"), factor=KMH_TO_MPH, zero_is_missing=zero_is_missing).alias("wind_speed"),
         F.coalesce(_convert(F.col("gust"), factor=KMH_TO_MPH), F.lit(0.0)).alias("wind_gust"),
-        _convert(F.col("pressure"), factor=HPA_TO_INHG).alias("pressure"),
+        _convert(F.col("pressure"), factor=HPA_TO_INHG, zero_is_missing=zero_is_missing).alias("pressure"),
         _convert(F.col("precip_hrly"), divisor=MM_PER_INCH, zero_is_missing=zero_is_missing).alias("precip_rate"),
         F.col("wx_phrase").alias("condition"),
     )

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators import features as FE
 from roadrisk.operators import models as M
-from roadrisk.operators import trees
+from roadrisk.operators import surrogates, trees
 from roadrisk.operators.sampling import split_train_test
 from roadrisk.plans.common import log, output_dir
-from roadrisk.schema import CONDITION_VOCABULARY, TREE_FEATURES
+from roadrisk.schema import CONDITION_COLUMNS, CONDITION_VOCABULARY, FLAGS, TREE_FEATURES
 from roadrisk.session import path_exists
 from roadrisk.sources.tables import read_table
 
@@ -147,9 +147,9 @@ def run_tune_boosted(spark: SparkSession, home: str, grid: list[int] = TUNE_GRID
     held-out fold after every count in the grid: the first t trees of a
     boosted model are a t-tree boosted model.  Folds train in parallel
     threads, so their Spark jobs share the cluster.  Fold membership is a
-    seeded hash of the row, so repeated rows stay in one fold.  The best
-    count (ties: fewer trees) is refitted on all train rows and saved in
-    ``home/tuned``.
+    seeded hash of the row, so repeated rows stay in one fold.  A model of
+    all train rows is fitted beside them, cut to the best count (ties: fewer
+    trees) and saved in ``home/tuned``.
     """
     train = (spark.read.parquet(f"{home}/split").where("split = 'train'").drop("split")
              .withColumn("fold", F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 1), *[F.col(c) for c in TREE_FEATURES],
@@ -165,7 +165,8 @@ def run_tune_boosted(spark: SparkSession, home: str, grid: list[int] = TUNE_GRID
         held = train.where(F.col("fold") == k)
         return trees.staged_scores(held, ens, TREE_FEATURES, stages, keep=["label", "fold"])
 
-    with ThreadPoolExecutor(max_workers=folds) as pool:
+    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+        whole = pool.submit(M.fit_boosted, train, TREE_FEATURES, n_trees=stages[-1], **TUNE_SETTINGS)
         scored = list(pool.map(run_fold, range(folds)))
     union = scored[0]
     for s in scored[1:]:
@@ -173,8 +174,7 @@ def run_tune_boosted(spark: SparkSession, home: str, grid: list[int] = TUNE_GRID
     scores = (_f1_by_stage(union, stages).groupBy("num_trees").agg(F.avg("f1").alias("mean_f1"))
               .orderBy("num_trees").collect())
     best = max(scores, key=lambda r: (r["mean_f1"], -r["num_trees"]))["num_trees"]
-    refit = M.fit_boosted(train, TREE_FEATURES, n_trees=best, **TUNE_SETTINGS)
-    refit.write().overwrite().save(f"{home}/tuned")
+    M.first_trees(whole.result(), best).write().overwrite().save(f"{home}/tuned")
     rows = [(int(r["num_trees"]), float(r["mean_f1"]), r["num_trees"] == best) for r in scores]
     return spark.createDataFrame(rows, "num_trees int, mean_f1 double, best boolean")
 
@@ -269,14 +269,12 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_surrogates(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Local linear explanations of the saved risk model's score for every test row."""
-    from roadrisk.operators import surrogates
-    from roadrisk.schema import CONDITION_COLUMNS, FLAGS
-
-    model, home = risk_model(spark, data_dir)
+    _, home = risk_model(spark, data_dir)
     split = spark.read.parquet(f"{home}/split")
-    test = split.where("split = 'test'").withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    return surrogates.local_surrogates(model, test, split.where("split = 'train'"), TREE_FEATURES,
-                                       [*FLAGS, *CONDITION_COLUMNS], n=n)
+    stats = surrogates.feature_stats(split.where("split = 'train'"), TREE_FEATURES, [*FLAGS, *CONDITION_COLUMNS])
+    test = split.where("split = 'test'").withColumn("row_id", F.monotonically_increasing_id())
+    return surrogates.local_surrogates(test, trees.load_ensemble(spark, f"{home}/model"), stats, TREE_FEATURES,
+                                       ["row_id", "label"], n)
 
 
 def hotspot_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,19 +62,6 @@ ACCIDENT_FIELDS: list[tuple[str, T.DataType]] = [
 ACCIDENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in ACCIDENT_FIELDS])
 ACCIDENT_COLUMNS = [n for n, _ in ACCIDENT_FIELDS]
 
-# Header names of the raw CSV export, position by position.
-RAW_CSV_HEADER = [
-    "ID", "Source", "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng",
-    "End_Lat", "End_Lng", "Distance(mi)", "Description", "Street", "City", "County",
-    "State", "Zipcode", "Country", "Timezone", "Airport_Code", "Weather_Timestamp",
-    "Temperature(F)", "Wind_Chill(F)", "Humidity(%)", "Pressure(in)", "Visibility(mi)",
-    "Wind_Direction", "Wind_Speed(mph)", "Precipitation(in)", "Weather_Condition",
-    "Amenity", "Bump", "Crossing", "Give_Way", "Junction", "No_Exit", "Railway",
-    "Roundabout", "Station", "Stop", "Traffic_Calming", "Traffic_Signal",
-    "Turning_Loop", "Sunrise_Sunset", "Civil_Twilight", "Nautical_Twilight",
-    "Astronomical_Twilight",
-]
-
 # The 13 road-feature flags, in source order.
 FLAGS = [
     "amenity", "bump", "crossing", "give_way", "junction", "no_exit", "railway",

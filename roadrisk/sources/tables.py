@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.schema import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, DOUBLE_COLUMNS
+from roadrisk.schema import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,16 +24,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def nan_to_null(df: DataFrame, columns=None) -> DataFrame:
-    """Turn NaN into NULL in double columns, so that one missing value form remains."""
-    columns = [c for c in (columns or df.columns) if c in DOUBLE_COLUMNS or
-               dict(df.dtypes).get(c) == "double"]
-    return df.select(*[
-        F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in columns else F.col(c)
-        for c in df.columns
-    ])
-
-
 def read_accidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw accident records under the declared 46-column schema.
 

@@ -98,3 +98,16 @@ def test_sequences_are_balanced_run_ends(spark, sf001):
     assert all(len(r.steps) == 3 for r in rows)
     assert {(r.start_lat, r.start_lng, r.end_hour, r.label) for r in rows} <= set(ends)
     assert sum(r.split == "test" for r in rows) == len(rows) // 10
+
+
+def test_condition_aliases_and_site_columns_once(spark):
+    row = spark.createDataFrame([("Blowing Sand",), ("Fair / Windy ",), ("  ",), (None,)], "c string")
+    assert rows_of(row.select(FE.condition_token("c", {"Sand": "Dust"}))) == [("Dust",), ("Windy",), (None,), (None,)]
+    steps = [tuple(100 * step + i for i in range(len(TREE_FEATURES))) for step in range(3)]
+    shape = ", ".join(f"{c}: int" for c in TREE_FEATURES)
+    seqs = spark.createDataFrame([(steps, 1)], f"steps array<struct<{shape}>>, label int")
+    once = FE.flatten_sequences(seqs, static_once=True)
+    assert len(once.columns) == 15 + 3 * 30 + 1
+    flat = once.first()
+    assert flat["start_lat"] == TREE_FEATURES.index("start_lat")
+    assert flat["s2_hour"] == 200 + TREE_FEATURES.index("hour")

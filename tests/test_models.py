@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from roadrisk.operators import features as FE
 from roadrisk.operators import models as M
-from roadrisk.operators import risk, trees
+from roadrisk.operators import risk, surrogates, trees
 from roadrisk.operators.geo import top_hotspots
 from roadrisk.plans import models as jobs
-from roadrisk.schema import TREE_FEATURES
+from roadrisk.schema import CONDITION_COLUMNS, FLAGS, TREE_FEATURES
 from roadrisk.session import fresh_dir
 from roadrisk.sources.tables import accidents, read_table
 
@@ -111,18 +111,28 @@ def test_request_parsing(spark):
     assert got[2]["token"] == "rain"
 
 
-def test_local_surrogates_shape(spark, small_model):
-    from roadrisk.operators import surrogates
-    from roadrisk.schema import CONDITION_COLUMNS, FLAGS
-
+def test_local_surrogates_explain_the_models_own_score(spark, small_model):
     home, _ = small_model
-    model = PipelineModel.load(f"{home}/model")
     split = spark.read.parquet(f"{home}/split")
-    rows = split.where("split = 'test'").limit(5).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    out = surrogates.local_surrogates(model, rows, split.where("split = 'train'"), TREE_FEATURES,
-                                      [*FLAGS, *CONDITION_COLUMNS], n=100).collect()
-    assert len(out) == 5
-    assert all(len(r["weights"]) == len(TREE_FEATURES) and 0 <= r["prob"] <= 1 for r in out)
+    stats = surrogates.feature_stats(split.where("split = 'train'"), TREE_FEATURES, [*FLAGS, *CONDITION_COLUMNS])
+    rows = split.where("split = 'test'").withColumn("row_id", F.xxhash64(*TREE_FEATURES))
+    explained = surrogates.local_surrogates(rows, trees.load_ensemble(spark, f"{home}/model"), stats, TREE_FEATURES,
+                                            ["row_id"], n=100)
+    assert "Exchange" not in explained._jdf.queryExecution().executedPlan().toString()
+    out = explained.collect()
+    scored = {r["row_id"]: r["prob"] for r in M.score(PipelineModel.load(f"{home}/model"), rows).collect()}
+    assert len(out) == rows.count() > 0
+    assert all(len(r["weights"]) == len(TREE_FEATURES) for r in out)
+    assert all(abs(r["prob"] - scored[r["row_id"]]) < 1e-9 for r in out)
+
+
+def test_surrogate_recovers_a_linear_score():
+    row, mean, scale = np.array([2.0, 1.0, -3.0]), np.array([0.0, 0.5, 0.0]), np.array([4.0, 0.0, 0.5])
+    copies = surrogates.perturb(row, mean, scale, 500, seed=1)
+    assert (copies[0] == row).all() and set(copies[:, 1]) == {0.0, 1.0}
+    steps = (copies - row) / np.array([4.0, 1.0, 0.5])
+    intercept, weights, r2 = surrogates.fit_surrogate(steps, 0.3 + steps @ [0.2, -0.1, 0.05], width=1.3, alpha=1e-6)
+    assert abs(intercept - 0.3) < 1e-4 and np.allclose(weights, [0.2, -0.1, 0.05], atol=1e-4) and r2 > 0.999
 
 
 def test_network_and_sequence_models_split_exactly(spark, sf0001):
@@ -136,6 +146,14 @@ def test_network_and_sequence_models_split_exactly(spark, sf0001):
         assert 0.0 <= result["accuracy"] <= 1.0
 
 
+def test_first_trees_equal_a_shorter_fit(spark, small_model):
+    home, _ = small_model
+    train = spark.read.parquet(f"{home}/split").where("split = 'train'").coalesce(1).cache()
+    long, short = (M.fit_boosted(train, TREE_FEATURES, n_trees=n, **jobs.TUNE_SETTINGS) for n in (4, 2))
+    cut = M.first_trees(long, 2)
+    assert rows_of(M.score(cut, train).select("prob")) == rows_of(M.score(short, train).select("prob"))
+
+
 def test_tuning_picks_the_best_count(spark, small_model):
     home, _ = small_model
     rows = jobs.run_tune_boosted(spark, home, grid=[2, 4], folds=2).collect()

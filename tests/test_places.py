@@ -97,3 +97,9 @@ def test_approx_quantiles_rank_error(spark, odd):
         hi = sum(1 for v in vals if v <= value)
         assert value in vals
         assert min(abs(r - target) for r in (lo, hi, max(lo, min(hi, target)))) <= 0.01 * n + 1
+
+
+def test_box_with_explicit_bounds_includes_its_edges(spark):
+    points = [(40.0, -74.0), (41.0, -73.0), (40.5, -73.5), (39.99, -73.5), (40.5, -72.99), (None, -73.5)]
+    rows = spark.createDataFrame(points, "start_lat double, start_lng double")
+    assert rows_of(geo.within_box(rows, 40, 41, -74, -73)) == points[:3]

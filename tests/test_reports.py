@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck, duck_rows, rows_of
 from roadrisk import sqlcheck
+from roadrisk.operators import reports as R
 from roadrisk.plans import reports as jobs
 
 ORDERED = [
@@ -29,3 +30,43 @@ def test_report_matches_sql(spark, request, folder, name):
     expected = duck_rows(duck(data_dir), sqlcheck.load(name))
     assert actual, name
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+STARTS = ["2016-02-08 05:46:00", "2016-02-08 05:10:00.000000000", "2017-02-05 23:00:00", "2016-13-01 00:00:00 2022-12-31 00:30:00",
+          "2023-01-01 00:00:00", "unknown", None]
+
+
+def _accidents(spark, rows):
+    return spark.createDataFrame(rows, "start_time string, temperature_f double, wind_chill_f double, "
+                                       "humidity_pct double, visibility_mi double")
+
+
+def test_year_comparison_matches_years_by_key(spark):
+    acc = _accidents(spark, [(s, None, None, None, None) for s in STARTS])
+
+    def shown(part):
+        return {(r["position"], r["label"]): [r[f"y{y}"] for y in range(2016, 2023)]
+                for r in R.year_comparison(acc, part).collect()}
+
+    none = [0] * 7
+    for part, size, expected in [
+        ("month", 12, {(2, "February"): [2, 1, 0, 0, 0, 0, 0], (12, "December"): [0, 0, 0, 0, 0, 0, 1]}),
+        ("weekday", 7, {(2, "Monday"): [2, 0, 0, 0, 0, 0, 0], (1, "Sunday"): [0, 1, 0, 0, 0, 0, 0],
+                        (7, "Saturday"): [0, 0, 0, 0, 0, 0, 1]}),
+        ("hour", 24, {(5, "5"): [2, 0, 0, 0, 0, 0, 0], (23, "23"): [0, 1, 0, 0, 0, 0, 0], (0, "0"): [0, 0, 0, 0, 0, 0, 1]}),
+    ]:
+        table = shown(part)
+        assert len(table) == size
+        assert {k: v for k, v in table.items() if v != none} == expected
+
+
+def test_report_series_aligns_labels_and_counts(spark):
+    acc = _accidents(spark, [("2017-01-01 00:00:00", 71.0, -5.0, 100.0, 0.5), ("2016-01-01 00:00:00", 79.9, 500.0, 10.0, 80.0),
+                             ("2016-05-01 00:00:00", 101.0, None, 11.0, 10.0), ("none", None, None, None, None)])
+    assert [(r["report"], r["labels"], r["counts"]) for r in R.report_series(acc).collect()] == [
+        ("year", ["2016", "2017"], [2, 1]),
+        ("temperature", ["70", "100"], [2, 1]),
+        ("wind_chill", ["-10"], [1]),
+        ("humidity", ["1", "11", "91"], [1, 1, 1]),
+        ("visibility", ["0", "10", "50+"], [1, 1, 1]),
+    ]

@@ -108,6 +108,7 @@ def test_local_time_and_units(spark):
     first = sorted(fixed.collect(), key=lambda r: r["obs_time"])[0]
     assert first["obs_time"] == dt.datetime(2016, 7, 15, 6, 0)
     assert (first["temperature"], first["dew_point"], first["wind_speed"], first["wind_gust"]) == (-1000.0, -1000.0, -1000.0, 0.0)
+    assert all(r["pressure"] is not None and r["pressure"] != 0 for r in fixed.collect())
 
 
 ACC = ("id string, airport_code string, start_time string, start_lat double, start_lng double, "
