@@ -133,7 +133,7 @@ def _f1_by_stage(scored: DataFrame, stages: list[int]) -> DataFrame:
 
 
 def tune_boosted(spark: SparkSession, data_dir: str, grid: list[int] = TUNE_GRID, folds: int = 5) -> DataFrame:
-    """Five-fold cross-validated F1 per tree count; the best setting is refitted on all train rows and saved."""
+    """Five-fold cross-validated F1 per tree count; the best setting's model of all train rows is saved."""
     home = model_home(spark, data_dir)
     if not path_exists(spark, f"{home}/split/_SUCCESS"):
         write_split(spark, _examples(spark, data_dir), home)
