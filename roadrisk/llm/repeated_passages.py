@@ -27,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.text import SubstringHasher, mix, runs
+from roadrisk.llm.text import SubstringHasher, mix, packed, runs, unpack, unpacked
 from roadrisk.session import checkpoint
 
 LENGTH = 400
-WINDOW = 192
+WINDOW = 288
 #: Suffixes at anchors that one task sorts and induces at once, at most.
 GROUP_ROWS = 20_000
 
@@ -87,7 +87,7 @@ def _edge_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """For the open runs of a text: the bytes before the anchor, nearest first, and those from it on."""
     for batch in batches:
         for text, parts, id_ in zip(*(batch.column(c) for c in ("text", "open", "id")), strict=True):
-            data, out = text.as_py().encode(), []
+            data, out = unpack(text.as_py()), []
             for p in parts.as_py():
                 anchor, low = p["first"] + p["back"], p["back"] - p["starts"] + 1
                 out.append({"core": p["core"], "low": low, "high": p["back"], "id": id_.as_py(), "first": p["first"],
@@ -192,7 +192,8 @@ def repeated_spans(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     open_runs = (judged.where("hulls > 1").groupBy("core", "hull").agg(F.min(run).alias("r"), F.first("n").alias("n"))
                  .groupBy("r.id").agg(F.collect_list(F.struct(
                      "core", "r.first", "r.back", "r.starts", (F.col("n") > 1).alias("many"))).alias("open")))
-    edges = checkpoint(texts.join(open_runs, "id").dropDuplicates(["id"]).select("id", "text", "open")
+    packed_texts = texts.select("id", packed(F.col("text")).alias("text"))
+    edges = checkpoint(packed_texts.join(open_runs, "id").dropDuplicates(["id"]).select("id", "text", "open")
                        .mapInArrow(_edge_suffixes, _EDGES)
                        .withColumns({"head": F.lit(0).cast("short"), "tail": F.lit(WINDOW - 1).cast("short")}))
     spans = whole
@@ -272,6 +273,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.drop("spans", "kept")
     id_ = F.xxhash64(F.col(key), F.col(text))
     spans = repeated_spans(docs.select(id_.alias("id"), F.col(text).alias("text")))
-    found = docs.withColumn("__id", id_).join(spans.withColumnRenamed("id", "__id"), "__id", "left").drop("__id")
+    small = docs.withColumns({"__id": id_, text: packed(F.col(text))})
+    found = small.join(spans.withColumnRenamed("id", "__id"), "__id", "left").drop("__id").withColumn(text, unpacked(F.col(text)))
     found = found.withColumn("spans", F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")))
     return found.withColumn("kept", remaining(F.col(text), F.col("spans")))

@@ -10,6 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 RUN_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -89,3 +91,32 @@ def words(data: np.ndarray, offsets: np.ndarray,
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     return starts, ends, np.searchsorted(starts, offsets)
+
+
+def pack(data: bytes) -> bytes:
+    """Bytes compressed with zstd, behind their length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def packed(text: Column) -> Column:
+    """A text in the form of :func:`pack`, for shuffles of whole texts; a null stays null."""
+
+    @F.arrow_udf("binary")
+    def pack_all(texts: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else pack(x) for x in texts.cast(pa.large_binary()).to_pylist()], pa.binary())
+
+    return pack_all(text)
+
+
+def unpacked(data: Column) -> Column:
+    """The text that :func:`packed` has compressed."""
+
+    @F.arrow_udf("string")
+    def unpack_all(column: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else unpack(x) for x in column.to_pylist()], pa.binary()).cast(pa.string())
+
+    return unpack_all(data)
