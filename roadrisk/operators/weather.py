@@ -11,12 +11,13 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadrisk.functions.geo import accident_number
 from roadrisk.functions.time import first_datetime, hour_floor, parse_local_time
+from roadrisk.operators.features import condition_token
 from roadrisk.schema import WEATHER_COLUMNS, WEATHER_SCHEMA
 
 OBSERVATION_SCHEMA = T.StructType([
@@ -263,3 +264,64 @@ def weather_coverage(acc: DataFrame, weather_obs: DataFrame, payloads: DataFrame
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("days_needed", "days_stored", "days_fetched")],
                       "accidents", "accidents_with_weather")
+
+
+# ---------------------------------------------------------------------------
+# Weather as a cause of accidents and as a source for their gaps
+
+
+def condition_risk(weather: DataFrame, acc: DataFrame) -> DataFrame:
+    """Per weather condition, the share of observed station-hours that had an accident.
+
+    A station-hour counts once, under the last word of its earliest condition
+    that is not blank.  ``relative_risk`` compares the share with that of all
+    station-hours, and is NULL when none had an accident.
+    """
+    known = _with_hour(weather).where(F.col("airport_code").isNotNull() & F.col("_hour").isNotNull()
+                                      & condition_token("condition").isNotNull())
+    hours = known.groupBy("airport_code", "_hour").agg(F.min(F.struct("obs_time", "condition"))["condition"].alias("phrase"))
+    busy = accident_hours(acc).select("airport_code", F.col("hour").alias("_hour")).distinct().withColumn("_busy", F.lit(1))
+    counts = (hours.join(busy, ["airport_code", "_hour"], "left").groupBy(condition_token("phrase").alias("condition"))
+              .agg(F.count(F.lit(1)).alias("num_hours"), F.count("_busy").alias("accident_hours")))
+    # One row per condition is left, so the totals need no further shuffle of station-hours.
+    everything = Window.partitionBy()
+    overall = F.sum("accident_hours").over(everything) / F.sum("num_hours").over(everything)
+    risk = F.col("accident_hours") / F.col("num_hours")
+    return counts.select("condition", "num_hours", "accident_hours", risk.alias("risk"),
+                         F.when(overall > 0, risk / overall).alias("relative_risk"))
+
+
+def _present(col: str) -> Column:
+    """A measure, or NULL where it is NaN or the mark of a missing value."""
+    return F.when(~F.isnan(col) & (F.col(col) != MISSING), F.col(col))
+
+
+def fill_accident_weather(acc: DataFrame, weather: DataFrame, minutes: int = 60) -> DataFrame:
+    """Accidents with missing temperature, humidity or condition taken from their station's nearest report.
+
+    Each missing field (NULL or NaN) takes the nearest value within
+    ``minutes`` of the accident's start; ties go to the earlier report, then
+    to the smaller value.  Fields without such a value stay as they are, and
+    ``num_filled`` counts the filled ones.  Reports meet distinct station
+    times, not accidents, so a busy station costs one row per minute.
+    """
+    sources = {"temperature_f": "temperature", "humidity_pct": "humidity", "weather_condition": "condition"}
+    gap = {c: F.col(c).isNull() if c == "weather_condition" else F.col(c).isNull() | F.isnan(c) for c in sources}
+    rows = acc.withColumn("_start", first_datetime("start_time"))
+    reach = F.make_dt_interval(mins=F.lit(minutes))
+    times = (rows.where((gap["temperature_f"] | gap["humidity_pct"] | gap["weather_condition"])
+                        & F.col("airport_code").isNotNull() & F.col("_start").isNotNull())
+             .select("airport_code", "_start").distinct()
+             .withColumn("_hour", F.explode(F.sequence(hour_floor(F.col("_start") - reach), hour_floor(F.col("_start") + reach),
+                                                       F.expr("interval 1 hour")))))
+    reports = _with_hour(weather).select("airport_code", "_hour", "obs_time", _present("temperature").alias("temperature"),
+                                         _present("humidity").alias("humidity"), "condition")
+    apart = F.abs(F.timestamp_diff("SECOND", F.col("_start"), F.col("obs_time")))
+    nearest = [F.min(F.when(F.col(s).isNotNull(), F.struct("_apart", "obs_time", F.col(s).alias("value"))))["value"].alias(f"_{c}")
+               for c, s in sources.items()]
+    found = (times.join(reports, ["airport_code", "_hour"]).withColumn("_apart", apart).where(F.col("_apart") <= minutes * 60)
+             .groupBy("airport_code", "_start").agg(*nearest))
+    filled = {c: gap[c] & F.col(f"_{c}").isNotNull() for c in sources}
+    return rows.join(found, ["airport_code", "_start"], "left").select(
+        *[F.when(filled[c], F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in sources else F.col(c) for c in acc.columns],
+        sum((f.cast("int") for f in filled.values()), F.lit(0)).alias("num_filled"))

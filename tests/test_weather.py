@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +212,66 @@ def test_negative_examples_are_quiet_hours_of_accident_days(spark, odd):
         assert r.label == 0 and r.id is None
         assert (r.start_lat, r.start_lng, hour) not in busy
         assert (r.start_lat, r.start_lng, r.airport_code, hour.date()) in days
+
+
+def _history(spark, data_dir):
+    acc = spark.read.parquet(f"{data_dir}/accident_raw.parquet")
+    weather = W.upsert_weather_history(spark.read.parquet(f"{data_dir}/weather_obs.parquet"),
+                                       spark.read.parquet(f"{data_dir}/weather_payload.parquet"), W.station_timezones(acc))[0]
+    return [r for r in weather.collect() if r.airport_code and r.obs_time], acc
+
+
+def _start(row):
+    for text in re.findall(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", row.start_time or ""):
+        try:
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            pass
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_condition_risk_counts_each_station_hour_once(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    weather, acc = _history(spark, data_dir)
+    first = {}
+    for r in weather:
+        if r.condition and r.condition.strip():
+            key = (r.airport_code, r.obs_time.replace(minute=0, second=0))
+            first[key] = min(first.get(key, (r.obs_time, r.condition)), (r.obs_time, r.condition))
+    busy = {(r.airport_code, _start(r).replace(minute=0, second=0)) for r in acc.collect() if _start(r)}
+    hours, hits = Counter(), Counter()
+    for key, (_, phrase) in first.items():
+        hours[phrase.split()[-1]] += 1
+        hits[phrase.split()[-1]] += key in busy
+    share = sum(hits.values()) / len(first)
+    expected = [(c, n, hits[c], round(hits[c] / n, 6), round(hits[c] / n / share, 6) if share else None) for c, n in hours.items()]
+    assert_same_rows(rows_of(jobs.condition_risk(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_missing_weather_comes_from_the_nearest_report(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    weather, acc = _history(spark, data_dir)
+    by_station = {}
+    for r in weather:
+        by_station.setdefault(r.airport_code, []).append(r)
+    fields = {"temperature_f": "temperature", "humidity_pct": "humidity", "weather_condition": "condition"}
+    expected = []
+    for row in acc.collect():
+        values, start, filled = row.asDict(), _start(row), 0
+        for field, source in fields.items():
+            if values[field] is None or values[field] != values[field]:
+                near = [(abs(r.obs_time - start), r.obs_time, r[source]) for r in by_station.get(row.airport_code, [])
+                        if start and abs(r.obs_time - start) <= dt.timedelta(hours=1)
+                        and r[source] is not None and r[source] == r[source] and r[source] != -1000]
+                if near:
+                    values[field], filled = min(near)[2], filled + 1
+        expected.append(repr(tuple(_rounded(v) for v in [*values.values(), filled])))
+    got = jobs.fill_accident_weather(spark, data_dir)
+    assert got.columns == [*acc.columns, "num_filled"]
+    assert sorted(repr(tuple(_rounded(v) for v in r)) for r in got.collect()) == sorted(expected)
+
+
+def _rounded(value):
+    return round(value, 6) if isinstance(value, float) else value
