@@ -284,3 +284,14 @@ def hotspot_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model, _ = risk_model(spark, data_dir)
     return risk.hotspot_risk(read_table(spark, data_dir, "risk_requests"), accidents(spark, data_dir), model)
+
+
+def risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the risk map of all accident cells by hour as a table for serving, and return it."""
+    from roadrisk.operators import risk
+    from roadrisk.sources.tables import accidents
+
+    model, _ = risk_model(spark, data_dir)
+    path = output_dir(spark, "risk_map", data_dir)
+    risk.risk_map(accidents(spark, data_dir), model).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

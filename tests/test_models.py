@@ -13,7 +13,7 @@ from conftest import rows_of
 from roadrisk.operators import features as FE
 from roadrisk.operators import models as M
 from roadrisk.operators import risk, surrogates, trees
-from roadrisk.operators.geo import top_hotspots
+from roadrisk.operators.geo import grid_cells, top_hotspots
 from roadrisk.plans import models as jobs
 from roadrisk.schema import CONDITION_COLUMNS, FLAGS, TREE_FEATURES
 from roadrisk.session import fresh_dir
@@ -164,3 +164,24 @@ def test_tuning_picks_the_best_count(spark, small_model):
     assert len(best) == 1 and best[0]["num_trees"] == top["num_trees"]
     tuned = PipelineModel.load(f"{home}/tuned")
     assert tuned.stages[-1].getNumTrees == top["num_trees"]
+
+
+def test_risk_map_scores_every_cell_for_each_hour(spark, odd, small_model):
+    model = PipelineModel.load(f"{small_model[0]}/model")
+    acc = accidents(spark, odd)
+    cells = {(r.cell_lat, r.cell_lng): r for r in grid_cells(acc).collect()}
+    rows = risk.risk_map(acc, model).collect()
+    assert len(rows) == 24 * len(cells)
+    assert {(r.cell_lat, r.cell_lng, r.hour) for r in rows} == {(*c, h) for c in cells for h in range(24)}
+    for r in rows:
+        cell = cells[r.cell_lat, r.cell_lng]
+        assert (r.lat, r.lng, r.num_accidents) == (cell.first_lat, cell.first_lng, cell.num_accidents)
+        assert 0 <= r.prob <= 1
+    # One request at a cell's first accident, under the same weather and time, gets the same score.
+    one = next(c for c in cells.values() if c.num_accidents == 1)
+    ask = spark.createDataFrame([(1, one.first_lat, one.first_lng, "50", "50", "Rain", "2022-04-05T08:00")],
+                                "request_id long, lat double, lng double, temperature string, humidity string, condition string, date string")
+    served = {(r.lat, r.lng): r.prob for r in risk.hotspot_risk(ask, acc, model).collect()}
+    mapped = {(r.lat, r.lng): r.prob for r in rows if r.hour == 8}
+    assert served[one.first_lat, one.first_lng] == pytest.approx(mapped[one.first_lat, one.first_lng])
+    assert risk.risk_map(acc, model, (0.0, 1.0, 0.0, 1.0)).count() == 0
