@@ -21,17 +21,23 @@ order is built as in induced sorting:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.text import SubstringHasher, mix, packed, runs, unpack, unpacked
+from roadrisk.llm.text import SubstringHasher, mix, packed, runs, unpack, unpacked, words
 from roadrisk.session import checkpoint
 
 LENGTH = 400
+#: Bytes of a window for strings of ``LENGTH``; other lengths have windows in proportion.
 WINDOW = 288
+#: Bytes that stand for a word where passages are measured in words.
+WORD_BYTES = 4
+#: A longer stretch without white space is no word but writing without spaces, and stands for itself.
+LONGEST_WORD = 24
 #: Suffixes at anchors that one task sorts and induces at once, at most.
 GROUP_ROWS = 20_000
 
@@ -39,9 +45,9 @@ _RUNS = "core long, hull long, id long, first int, back short, starts short"
 _EDGES = "core long, low short, high short, id long, first int, back short, many boolean, left binary, right binary"
 
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, window: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts with one anchor: row, first and last start, and anchor, as places in ``data``."""
-    rows = np.flatnonzero(np.diff(offsets) >= LENGTH)
+    rows = np.flatnonzero(np.diff(offsets) >= length)
     if not len(rows):
         return (rows,) * 4
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)
@@ -50,16 +56,16 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
     least = (hashed & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashed), dtype=np.uint64)
     span = 1
-    while span * 2 <= WINDOW:
+    while span * 2 <= window:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    least = np.minimum(least[:len(least) - (WINDOW - span)], least[WINDOW - span:])
+    least = np.minimum(least[:len(least) - (window - span)], least[window - span:])
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     change = np.ones(len(data) + 1, bool)
     change[1:len(anchor)] = anchor[1:] != anchor[:-1]
     inside = np.zeros(len(data) + 1, np.int8)
     np.add.at(inside, offsets[rows], 1)
-    np.add.at(inside, offsets[rows + 1] - LENGTH + 1, -1)
+    np.add.at(inside, offsets[rows + 1] - length + 1, -1)
     inside = np.cumsum(inside, dtype=np.int8) > 0
     change[offsets[rows]] = True
     first = np.flatnonzero(inside & change)
@@ -67,23 +73,23 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return np.searchsorted(offsets, first, "right") - 1, first, stop, anchor[first]
 
 
-def _named_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _named_runs(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, at = batch.column(0).to_numpy(), 0
         for data, offsets in runs(batch.column(1)):
-            row, first, last, anchor = _anchor_runs(data, offsets)
+            row, first, last, anchor = _anchor_runs(data, offsets, length, window)
             own, at = ids[at:at + len(offsets) - 1], at + len(offsets) - 1
             if len(row):
                 name, back = SubstringHasher(data), anchor - first
-                core = name(anchor, anchor + LENGTH - WINDOW + 1)
-                hull = mix(name(first, last + LENGTH) + back.astype(np.uint64))
+                core = name(anchor, anchor + length - window + 1)
+                hull = mix(name(first, last + length) + back.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(core.view(np.int64)), pa.array(hull.view(np.int64)), pa.array(own[row]),
                      pa.array((first - offsets[row]).astype(np.int32)), pa.array(back.astype(np.int16)),
                      pa.array((last - first + 1).astype(np.int16))], ["core", "hull", "id", "first", "back", "starts"])
 
 
-def _edge_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _edge_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """For the open runs of a text: the bytes before the anchor, nearest first, and those from it on."""
     for batch in batches:
         for text, parts, id_ in zip(*(batch.column(c) for c in ("text", "open", "id")), strict=True):
@@ -92,7 +98,7 @@ def _edge_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 anchor, low = p["first"] + p["back"], p["back"] - p["starts"] + 1
                 out.append({"core": p["core"], "low": low, "high": p["back"], "id": id_.as_py(), "first": p["first"],
                             "back": p["back"], "many": p["many"], "left": data[p["first"]:anchor][::-1],
-                            "right": data[anchor:anchor + LENGTH - low]})
+                            "right": data[anchor:anchor + length - low]})
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema(
                 [("core", pa.int64()), ("low", pa.int16()), ("high", pa.int16()), ("id", pa.int64()), ("first", pa.int32()),
                  ("back", pa.int16()), ("many", pa.bool_()), ("left", pa.binary()), ("right", pa.binary())]))
@@ -104,12 +110,12 @@ def _bytes(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(v.ljust(width, b"\0") for v in values), np.uint8).reshape(len(values), width)
 
 
-def _induced(rows: pa.Table) -> pa.RecordBatch:
+def _induced(rows: pa.Table, length: int, window: int) -> pa.RecordBatch:
     """Spans of repeated strings among suffixes that are sorted by core and then by content."""
     core, low, high, first, back = (rows[c].to_numpy() for c in ("core", "low", "high", "first", "back"))
-    right, left = _bytes(rows["right"], LENGTH), _bytes(rows["left"], WINDOW)
+    right, left = _bytes(rows["right"], length), _bytes(rows["left"], window)
     same = right[1:] == right[:-1]
-    common = np.where(same.all(axis=1), LENGTH, same.argmin(axis=1))
+    common = np.where(same.all(axis=1), length, same.argmin(axis=1))
     common[core[1:] != core[:-1]] = -1
     weight = 1 + rows["many"].to_numpy(zero_copy_only=False)
     # Classes of equal bytes to the left of the anchor, and the rows that can still repeat.
@@ -126,7 +132,7 @@ def _induced(rows: pa.Table) -> pa.RecordBatch:
         if not len(live):
             break
         # Neighbours that share all bytes up to the string's end are in one block of the sorted order.
-        block = np.cumsum(np.concatenate([[0], common < LENGTH - step]))[live]
+        block = np.cumsum(np.concatenate([[0], common < length - step]))[live]
         now = live[(low[live] <= step) & (high[live] >= step)]
         key = (block * (len(core) + 1) + kin[live])[(low[live] <= step) & (high[live] >= step)]
         _, place = np.unique(key, return_inverse=True)
@@ -140,10 +146,10 @@ def _induced(rows: pa.Table) -> pa.RecordBatch:
     anchor = first[row[begins]] + back[row[begins]]
     return pa.RecordBatch.from_arrays(
         [pa.array(rows["id"].to_numpy()[row[begins]]), pa.array((anchor - step[ends]).astype(np.int32)),
-         pa.array((anchor - step[begins] + LENGTH).astype(np.int32))], ["id", "start", "end"])
+         pa.array((anchor - step[begins] + length).astype(np.int32))], ["id", "start", "end"])
 
 
-def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solved(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Iterator[pa.RecordBatch]:
     """Take whole cores from the sorted rows and induce them, some thousand rows at a time."""
     held: pa.Table | None = None
     for batch in batches:
@@ -152,14 +158,14 @@ def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         core = rows["core"].to_numpy()
         earlier = np.flatnonzero(core != core[-1]) if len(core) >= GROUP_ROWS // 4 else core[:0]
         if len(earlier):
-            yield _induced(rows.slice(0, int(earlier[-1]) + 1))
+            yield _induced(rows.slice(0, int(earlier[-1]) + 1), length, window)
             rows = rows.slice(int(earlier[-1]) + 1)
         held = rows
     if held is not None and held.num_rows:
-        yield _induced(held)
+        yield _induced(held, length, window)
 
 
-def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _halves(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Split the starts of each row in two, each half named by the longer core that its strings share."""
     for batch in batches:
         out = []
@@ -167,26 +173,28 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             middle = (r["head"] + r["tail"]) // 2
             for a, b in ((r["head"], middle), (middle + 1, r["tail"])):
                 if max(a, r["low"]) <= min(b, r["high"]):
-                    text = np.frombuffer(r["left"][:a][::-1] + r["right"][:LENGTH - b], np.uint8)
+                    text = np.frombuffer(r["left"][:a][::-1] + r["right"][:length - b], np.uint8)
                     name = SubstringHasher(text)(np.array([0]), np.array([len(text)])) + np.uint64(a * 1000 + b)
                     out.append(r | {"core": int(mix(name).view(np.int64)[0]), "head": a, "tail": b,
                                     "low": max(a, r["low"]), "high": min(b, r["high"])})
         yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
 
 
-def repeated_spans(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+def repeated_spans(texts: DataFrame, group_rows: int = GROUP_ROWS, length: int = LENGTH) -> DataFrame:
     """Merged byte spans of each text's repeated strings: id, spans (array of start and end).
 
-    ``texts`` has ``id``, a long that names the text, and ``text``.  Texts
-    under ``LENGTH`` bytes and texts without a repeat have no row.
+    ``texts`` has ``id``, a long that names the text, and ``text``, which
+    may be binary.  Texts under ``length`` bytes and texts without a repeat
+    have no row.
     """
+    window = length * WINDOW // LENGTH
     # The joins would add this test to one use of the counts only, and the other could not share their shuffle.
-    named = texts.mapInArrow(_named_runs, _RUNS).where("core is not null and hull is not null")
+    named = texts.mapInArrow(partial(_named_runs, length=length, window=window), _RUNS).where("core is not null and hull is not null")
     hulls = named.groupBy("core", "hull").agg(F.count("*").alias("n"))
     cores = hulls.groupBy("core").agg(F.sum("n").alias("seen"), F.count("*").alias("hulls")).where("seen > 1")
     judged = checkpoint(named.join(hulls.join(cores, "core").select("core", "hull", "n", "hulls"), ["core", "hull"]))
 
-    whole = judged.where("n > 1").select("id", F.col("first").alias("start"), (F.col("first") + F.col("starts") - 1 + LENGTH).alias("end"))
+    whole = judged.where("n > 1").select("id", F.col("first").alias("start"), (F.col("first") + F.col("starts") - 1 + length).alias("end"))
     # One suffix speaks for each hull of a core that has several.
     run = F.struct("id", "first", "back", "starts")
     open_runs = (judged.where("hulls > 1").groupBy("core", "hull").agg(F.min(run).alias("r"), F.first("n").alias("n"))
@@ -194,8 +202,8 @@ def repeated_spans(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
                      "core", "r.first", "r.back", "r.starts", (F.col("n") > 1).alias("many"))).alias("open")))
     packed_texts = texts.select("id", packed(F.col("text")).alias("text"))
     edges = checkpoint(packed_texts.join(open_runs, "id").dropDuplicates(["id"]).select("id", "text", "open")
-                       .mapInArrow(_edge_suffixes, _EDGES)
-                       .withColumns({"head": F.lit(0).cast("short"), "tail": F.lit(WINDOW - 1).cast("short")}))
+                       .mapInArrow(partial(_edge_suffixes, length=length), _EDGES)
+                       .withColumns({"head": F.lit(0).cast("short"), "tail": F.lit(window - 1).cast("short")}))
     spans = whole
     while True:
         sizes = edges.groupBy("core").agg(F.count("*").alias("rows"))
@@ -203,15 +211,15 @@ def repeated_spans(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
         more = bool(large.take(1))
         small = edges.join(large, "core", "left_anti") if more else edges
         spans = spans.unionByName(small.repartition("core").sortWithinPartitions("core", "right").drop("head", "tail")
-                                  .mapInArrow(_solved, "id long, start int, end int"))
+                                  .mapInArrow(partial(_solved, length=length, window=window), "id long, start int, end int"))
         if not more:
             break
         crowded = edges.join(large, "core")
         # All strings of a core that is as long as a string are equal, so a crowd of them needs no sorting.
         at = F.col("first") + F.col("back") - F.col("low")
-        spans = spans.unionByName(crowded.where("head = tail").select("id", at.alias("start"), (at + LENGTH).alias("end")))
+        spans = spans.unionByName(crowded.where("head = tail").select("id", at.alias("start"), (at + length).alias("end")))
         split = crowded.where("head < tail").select(edges.columns)
-        edges = checkpoint(split.mapInArrow(_halves, edges.schema))
+        edges = checkpoint(split.mapInArrow(partial(_halves, length=length), edges.schema))
     return spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).select(
         "id", merged("spans").alias("spans"))
 
@@ -261,19 +269,77 @@ def whole_characters(data: Column) -> Column:
     return text_of(data)
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Codes of the words of a run: bytes, row offsets, and where a cut that starts or ends at each byte does so in ``data``.
+
+    Cuts take whole words and the white space behind them.
+    """
+    starts, ends, first = words(data, offsets)
+    long = ends - starts > LONGEST_WORD
+    width = np.where(long, ends - starts, WORD_BYTES)
+    at = np.concatenate([[0], np.cumsum(width)])
+    word = np.repeat(np.arange(len(starts)), width)
+    inside = np.arange(at[-1]) - at[word]
+    names = SubstringHasher(data)(starts, ends).view(np.uint8).reshape(-1, 8)
+    follows = np.append(starts[1:], len(data))[:len(starts)]
+    own = starts[word] + np.where(long[word], inside, 0)
+    codes = np.where(long[word], data[own], names[word, inside % 8]) if len(word) else data[:0]
+    begin = np.where(long[word] | (inside == 0), own, follows[word])
+    return codes.astype(np.uint8), at[first], begin, own
+
+
+def word_codes(text: Column) -> Column:
+    """A text with ``WORD_BYTES`` bytes for each word, whatever its length; white space has none."""
+
+    @F.arrow_udf("binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        out = []
+        for data, offsets in runs(texts):
+            codes, at, _, _ = _word_codes(data, offsets)
+            out += [codes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
+        return pa.array(out, pa.binary())
+
+    return coded(text)
+
+
+def spans_in_text(text: Column, spans: Column) -> Column:
+    """Spans of a text's word codes as byte spans of the text itself."""
+
+    @F.arrow_udf("array<struct<start:int,end:int>>")
+    def placed(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        out = []
+        for value, parts in zip(texts, cuts.to_pylist(), strict=True):
+            if parts:
+                data = np.frombuffer(value.as_py().encode(), np.uint8)
+                _, _, begin, end = _word_codes(data, np.array([0, len(data)]))
+                end = np.append(end, len(data))
+                parts = [{"start": int(begin[p["start"]]), "end": int(end[p["end"]])} for p in parts]
+            out.append(parts)
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    return placed(text, spans)
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int | None = None) -> DataFrame:
     """``docs`` with ``spans``, the repeated byte spans of each text, and ``kept``, its remaining bytes.
 
     A byte is repeated if a string of ``LENGTH`` bytes over it also starts
-    anywhere else in the table, the same text included.  A null text counts as
-    empty, full copies of a row count as repeats of each other, and a
-    row without repeats has an empty array.  Columns with the names of results
-    are replaced.
+    anywhere else in the table, the same text included.  With ``n_words`` the
+    string has so many words instead, whatever their lengths and the white
+    space between them; ``WORD_BYTES`` bytes of writing without spaces count
+    as a word.  A null text counts as empty, full copies of a row count as
+    repeats of each other, and a row without repeats has an empty array.
+    Columns with the names of results are replaced.
     """
     docs = docs.drop("spans", "kept")
     id_ = F.xxhash64(F.col(key), F.col(text))
-    spans = repeated_spans(docs.select(id_.alias("id"), F.col(text).alias("text")))
+    if n_words is None:
+        spans = repeated_spans(docs.select(id_.alias("id"), F.col(text).alias("text")))
+    else:
+        spans = repeated_spans(docs.select(id_.alias("id"), word_codes(F.col(text)).alias("text")), length=n_words * WORD_BYTES)
     small = docs.withColumns({"__id": id_, text: packed(F.col(text))})
     found = small.join(spans.withColumnRenamed("id", "__id"), "__id", "left").drop("__id").withColumn(text, unpacked(F.col(text)))
     found = found.withColumn("spans", F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")))
+    if n_words is not None:
+        found = found.withColumn("spans", spans_in_text(F.col(text), F.col("spans")))
     return found.withColumn("kept", remaining(F.col(text), F.col("spans")))

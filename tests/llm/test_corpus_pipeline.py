@@ -22,3 +22,10 @@ def test_stages_keep_the_columns_and_thin_the_corpus(spark, data_root):
 def test_run_ends_in_token_ids(spark, data_root):
     found = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).select("text", "ids", "decoded").collect()
     assert found and all(r.decoded == r.text and r.ids[-1] == 2 for r in found)
+
+
+def test_passages_of_51_short_words_are_cut(spark):
+    passage = " ".join("abcdefghijklmnopq"[i % 17] * (1 + i % 3) for i in range(51))
+    rows = [(i, f"begin{i} {passage} end{i}", "en", "s", 0) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    assert {r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()} == {f"begin{i} end{i}" for i in range(3)}

@@ -170,6 +170,24 @@ def test_remaining_bytes(docs, texts):
         assert bytes(found[3 * i]["kept"]) == bytes(np.frombuffer(data[i], np.uint8)[~cut])
 
 
+def test_repeated_words_match_every_passage(spark):
+    """Passages of 51 short words go, those of 50 long words stay; white space and writing without spaces do not matter."""
+    rng = random.Random(9)
+    short = " ".join(rng.choices("abcdefgh", k=51))
+    long = " ".join("".join(rng.choices("abcdefgh", k=12)) for _ in range(50))
+    chinese = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(400))
+    texts = [f"{prose(rng, 30)} {short} {prose(rng, 20)}", f"{prose(rng, 9)}\n{short.replace(' ', '  ')}\n{prose(rng, 70)}", short,
+             f"{prose(rng, 30)} {long} {prose(rng, 20)}", f"{prose(rng, 9)} {long} {prose(rng, 70)}", None, " \n", "é"]
+    found = by_id(repeated_passages.without_repeats(
+        spark.createDataFrame([*enumerate(texts), (90, chinese), (91, chinese[100:300])], "doc_id long, text string"), n_words=51))
+    split = [(t or "").encode().split() for t in texts]
+    seen = Counter(tuple(t[i:i + 51]) for t in split for i in range(len(t) - 50))
+    for i, words in enumerate(split):
+        cut = {j for at in range(len(words) - 50) if seen[tuple(words[at:at + 51])] > 1 for j in range(at, at + 51)}
+        assert bytes(found[i]["kept"]).split() == [w for j, w in enumerate(words) if j not in cut]
+    assert bytes(found[90]["kept"]).decode() == chinese[:100] + chinese[300:] and not found[91]["kept"]
+
+
 def test_top_k_matches_all_scores(spark):
     rng = np.random.default_rng(5)
     vectors = np.concatenate([rng.integers(-9, 9, (150, 6)), np.tile([3, 1, -2, 5, 0, 1], (60, 1))])
