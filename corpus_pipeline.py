@@ -20,9 +20,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    found = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, that with the smallest id; a null id comes last.
+
+    Rows are named by id and text, so rows that share an id or have none are
+    told apart, and rows that agree in both are one.
+    """
+    path = f"{fresh_dir(spark, 'distinct_rows')}/rows"
+    docs.withColumn("__name", F.xxhash64("doc_id", "text")).dropDuplicates(["__name"]).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_dedup.near_duplicates(rows, key="__name").select(F.col("doc_id").alias("__name"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__name")).alias("first")
+    kept = groups.join(rows.select("__name", "doc_id"), "__name").groupBy("component_id").agg(first).select("first.__name")
+    return rows.join(kept, "__name").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

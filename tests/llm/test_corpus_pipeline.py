@@ -29,3 +29,14 @@ def test_passages_of_51_short_words_are_cut(spark):
     rows = [(i, f"begin{i} {passage} end{i}", "en", "s", 0) for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
     assert {r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()} == {f"begin{i} end{i}" for i in range(3)}
+
+
+def test_one_copy_of_repeated_rows_is_left(spark):
+    """Rows that share an id or have none, with equal, nearly equal and other texts, through both stages that drop repeats."""
+    texts = [" ".join(f"{name}{i}" for i in range(150)) for name in ("one", "two", "three", "four")]
+    ids = [(1, 0), (1, 0), (1, 1), (None, 1), (None, 2), (None, 2), (7, 3), (5, 3)]
+    rows = [(i, texts[t], "en", "s", len(texts[t])) for i, t in ids] + [(None, texts[2] + " more", "en", "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "").collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in kept) == sorted(
+        [(1, texts[0]), (1, texts[1]), (0, texts[2]), (5, texts[3])])
