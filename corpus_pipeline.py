@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     path = f"{fresh_dir(spark, 'distinct_rows')}/rows"
     docs.withColumn("__name", F.xxhash64("doc_id", "text")).dropDuplicates(["__name"]).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_dedup.near_duplicates(rows, key="__name").select(F.col("doc_id").alias("__name"), "component_id")
+    groups = near_dedup.near_duplicates(rows, 0.8, key="__name").select(F.col("doc_id").alias("__name"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__name")).alias("first")
     kept = groups.join(rows.select("__name", "doc_id"), "__name").groupBy("component_id").agg(first).select("first.__name")
     return rows.join(kept, "__name").select(docs.columns)

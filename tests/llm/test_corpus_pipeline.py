@@ -40,3 +40,11 @@ def test_one_copy_of_repeated_rows_is_left(spark):
     kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "").collect()
     assert sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in kept) == sorted(
         [(1, texts[0]), (1, texts[1]), (0, texts[2]), (5, texts[3])])
+
+
+def test_documents_that_share_four_fifths_are_near_duplicates(spark):
+    """100 of 122 five-word shingles are shared, a similarity of 0.82."""
+    texts = [" ".join(f"word{i}" for i in range(n)) for n in (104, 126)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
