@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import fingerprints, mixing, near_dedup, pieces, repeated_passages, shards, token_blocks, top_k, toxicity
+from roadrisk.llm import (clusters, fingerprints, mixing, near_dedup, pieces, repeated_passages, resampling, shards,
+                          token_blocks, token_counts, top_k, toxicity)
 from roadrisk.session import fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +16,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: A document is called toxic from this probability on; the labels' share of toxic rows is about a tenth.
 TOXIC_FROM = 0.3
+#: Tokens that fit the context window of the models the corpus is for.
+TOKEN_LIMIT = 2048
 
 
 def tokenizer_file(name: str) -> str:
@@ -124,3 +127,27 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = table(spark, data_dir, "documents").select(
         "doc_id", is_held_out().alias("held_out"), toxicity.score(F.col("text"), toxicity_model(spark, data_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, the likelier the more their words resemble the benchmark's."""
+    scored = resampling.with_scores(table(spark, data_dir, "documents").select("doc_id", "text"),
+                                    table(spark, data_dir, "benchmark"), seed=2024)
+    ranked = resampling.with_ranks(scored.drop("text"), 10, F.col("n_words") >= 20)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of every document and mark those that exceed the context window."""
+    n_tokens = token_counts.token_count(F.col("text"), tokenizer_file(WORD_TOKENIZER))
+    counted = table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings of 64 components, with their inertia and a checksum of their centroids."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", top_k.whole_numbers("embedding", 64).alias("vector"))
+    found = clusters.k_means(rows.where(F.size("vector") == 64), n_clusters=16, rounds=3, seed=1)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
