@@ -124,7 +124,7 @@ def k_means(vectors: DataFrame, n_clusters: int, rounds: int, seed: int, key: st
         "vector is not null")
     first = [r.vector for r in rows.orderBy(seeded_order(F.col("key"), seed), "vector").limit(n_clusters).collect()]
     width = len(first[0]) if first else 0
-    centroids = np.array([(list(v) + [0] * width)[:width] for v in first], np.int64).reshape(-1, width)
+    centroids = np.array([(list(v) + [0] * width)[:width] for v in first], np.int64).reshape(len(first), width)
     fits = (F.size("vector") == width) & F.forall("vector", lambda x: F.abs(x) < LARGEST)
     checked = F.when(fits, F.col("vector")).otherwise(
         F.raise_error(F.lit(f"a vector has not {width} components below {LARGEST}")).cast("array<bigint>"))
@@ -147,7 +147,7 @@ def k_means(vectors: DataFrame, n_clusters: int, rounds: int, seed: int, key: st
     inertia = dict(state.groupBy("near").agg(F.sum("distance")).collect())
 
     def of_cluster(values: list, kind: str) -> Column:
-        return F.array(*(F.lit(v) for v in values)).cast(f"array<{kind}>")[F.col("near")]
+        return F.get(F.array(*(F.lit(v) for v in values)).cast(f"array<{kind}>"), F.col("near"))
 
     return state.select(
         F.col("key").cast(key_type).alias(key), F.col("near").alias("cluster"), "distance",

@@ -147,6 +147,30 @@ def test_clusters_of_nothing_and_of_unequal_vectors(spark):
         clusters.k_means(spark.createDataFrame([(1, [1, 2]), (2, [1])], "vec_id long, vector array<long>"), 2, 1, 1).collect()
 
 
+def test_jobs_on_stored_tables(spark, sf0001):
+    """The jobs' own settings: tables as they are stored, through plain versions."""
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text").collect()
+    target = [r.text for r in spark.read.parquet(os.path.join(sf0001, "benchmark.parquet")).collect()]
+    s, t = np.zeros(10_000, int), np.zeros(10_000, int)
+    own = {r.doc_id: [zlib.crc32(x.encode()) % 10_000 for x in terms(r.text, 1)[1]] for r in docs}
+    for found in own.values():
+        np.add.at(s, found, 1)
+    for text in target:
+        np.add.at(t, [zlib.crc32(x.encode()) % 10_000 for x in terms(text, 1)[1]], 1)
+    gain = [math.floor(1000 * math.log((b + 1) * (s.sum() + 10_000) / ((a + 1) * (t.sum() + 10_000)))) for a, b in zip(s, t)]
+    weight = {k: sum(gain[b] for b in found) // len(found) if found else 0 for k, found in own.items()}
+    drawn = jobs.draw_like_benchmark(spark, sf0001).collect()
+    assert {r.doc_id: r.weight for r in drawn} == weight
+    assert sum(r["rank"] is not None for r in drawn) == sum(len(found) >= 20 for found in own.values()) // 10
+
+    vectors = spark.read.parquet(os.path.join(sf0001, "embeddings.parquet")).collect()
+    rows = [(r.vec_id, [math.floor(64 * x) for x in r.embedding]) for r in vectors
+            if r.embedding and len(r.embedding) == 64 and all(x is not None and math.isfinite(x) for x in r.embedding)]
+    expected = [(k, c, d, one, total, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+                for k, c, d, one, total, centroid in plain_k_means(rows, 16, 3, 1)]
+    assert sorted(map(tuple, jobs.embedding_clusters(spark, sf0001).collect())) == sorted(expected)
+
+
 def test_jobs_return_every_row_of_the_odd_tables(spark, odd):
     n_docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
     drawn = jobs.draw_like_benchmark(spark, odd)
