@@ -49,3 +49,9 @@ def distance_ring(distance_km: Column, rings: list[int] = RING_METRES) -> Column
         cond = distance_km * 1000 <= r
         out = F.when(cond, F.lit(r)) if out is None else out.when(cond, F.lit(r))
     return out.otherwise(F.lit(None).cast("int"))
+
+
+def globe_point(lat: Column, lng: Column, radius: float = EARTH_RADIUS_KM) -> list[Column]:
+    """Position in km on a sphere as three coordinates, in which no pole or date line parts neighbours."""
+    lat, lng = F.radians(lat), F.radians(lng)
+    return [radius * F.cos(lat) * F.cos(lng), radius * F.cos(lat) * F.sin(lng), radius * F.sin(lat)]

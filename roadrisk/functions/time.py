@@ -55,3 +55,10 @@ def weekday_name(day_of_week: Column | str) -> Column:
     day = F.col(day_of_week) if isinstance(day_of_week, str) else day_of_week
     # 2023-01-01 was a Sunday.
     return F.date_format(F.date_add(F.lit("2023-01-01").cast("date"), day - 1), "EEEE")
+
+
+def local_seconds(ts: Column | str) -> Column:
+    """Seconds of a zone-less timestamp since 1970 on its own clock, whatever the session's zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadrisk.operators import geo, sketches
+from roadrisk.operators import areas, geo, incidents, sketches
 from roadrisk.sources.tables import accidents, read_table
 
 
@@ -54,3 +54,18 @@ def approx_distinct_sites_by_state(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_measure_quantiles(accidents(spark, data_dir))
+
+
+def merge_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident that each accident id belongs to, with ids of one place and time taken as one incident."""
+    return incidents.merge_duplicate_reports(accidents(spark, data_dir))
+
+
+def adaptive_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells of at most 100 accidents, small in cities and large in the country."""
+    return areas.adaptive_cells(accidents(spark, data_dir))
+
+
+def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells in whose surroundings accidents cluster more than chance explains."""
+    return areas.significant_hotspots(accidents(spark, data_dir))

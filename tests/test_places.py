@@ -13,7 +13,8 @@ from roadrisk.operators import geo
 from roadrisk.plans import places as jobs
 
 WITH_SQL = ["zip_table", "geocode_zip", "nearby_accidents", "grid_cells", "top_hotspots",
-            "densest_rows", "cell_density", "rank_cells"]
+            "densest_rows", "cell_density", "rank_cells", "merge_duplicate_reports", "adaptive_cells",
+            "significant_hotspots"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
