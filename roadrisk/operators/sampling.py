@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.operators.ordering import with_positions
 from roadrisk.session import checkpoint
 
 HASH = "_h"
@@ -103,3 +104,30 @@ def split_train_test(df: DataFrame, test: float = 0.1, seed: int = 2330, round_u
     k = math.ceil(n * test - 1e-9) if round_up else math.floor(n * test + 1e-9)
     flag = first_n_flag(keyed, k, where)
     return keyed.withColumn(name, F.when(flag, F.lit("test")).otherwise(F.lit("train"))).drop(HASH, ROW_ID)
+
+
+#: Copies of one row that are written out at a time.
+COPIES = 100_000
+
+
+def shuffle_rows(df: DataFrame, seed: int = 233, name: str = "position") -> DataFrame:
+    """``df`` with each row's place, from 1, in a random order that seed and rows decide.
+
+    The order is that of a hash of the row's values and, among equal rows, of
+    its number, so neither files nor partitions matter and equal rows are
+    scattered.  Equal rows are counted first and written out again, which
+    keeps a row with very many copies from filling one task.
+    """
+    # As text, numbers keep the sign of zero, which grouping would drop.
+    real = [f.name for f in df.schema if f.dataType.typeName() in ("double", "float")]
+    exact = df.withColumns({c: F.col(c).cast("string") for c in real}) if real else df
+    counted = exact.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES))))
+    within = F.least(F.lit(COPIES), F.col("_copies") - F.col("_chunk") * COPIES)
+    rows = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), within)))
+    # A hash passes over nulls, so their places take part on their own.
+    nulls = F.array(*(F.col(c).isNull() for c in df.columns))
+    own = [*(F.col(c) for c in df.columns), nulls, F.col("_chunk"), F.col("_copy")]
+    keyed = rows.withColumns({"_h1": F.xxhash64(F.lit(seed), *own), "_h2": F.xxhash64(*own, F.lit(seed))})
+    placed = with_positions(keyed.drop("_copies", "_chunk", "_copy"), ["_h1", "_h2"], name)
+    return placed.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema), name)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators import features as FE
 from roadrisk.operators import models as M
-from roadrisk.operators import surrogates, trees
+from roadrisk.operators import backtest, surrogates, trees
 from roadrisk.operators.sampling import split_train_test
 from roadrisk.plans.common import log, output_dir
 from roadrisk.schema import CONDITION_COLUMNS, CONDITION_VOCABULARY, FLAGS, TREE_FEATURES
@@ -109,6 +109,12 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "iteration int, train_loss double, valid_loss double")
 
 
+def forward_backtest(spark: SparkSession, data_dir: str, year: int = 2022, **params) -> DataFrame:
+    """Train on the years before ``year`` alone and report per month how well the model ranks that year's hours."""
+    examples = _examples(spark, data_dir)
+    return backtest.forward_backtest(examples, backtest.fit_before(examples, year, **params), year)
+
+
 # ---------------------------------------------------------------------------
 # Tuning the number of trees
 
