@@ -51,6 +51,18 @@ REPORTS = [
     "top_conditions", *HISTOGRAMS, "road_feature_counts", "count_by_daylight",
 ]
 
+# Columns of each report before its count, as published.
+KEY_COLUMNS = {
+    "count_by_year": ["year"], "count_by_month": ["month"], "count_by_year_month": ["year", "month"],
+    "count_by_weekday": ["weekday"], "count_by_year_weekday": ["year", "weekday"], "count_by_hour": ["hour"],
+    "count_by_year_hour": ["year", "hour"], "count_by_severity": ["severity"], "count_by_state": ["state"],
+    "severity_in_top_states": ["severity", "state"], "count_by_city": ["city"],
+    "severity_in_top_cities": ["severity", "city"], "count_by_county": ["county"], "latitude_histogram": ["lat_band"],
+    "longitude_histogram": ["lng_band"], "count_by_condition": ["weather_condition"],
+    "top_conditions": ["weather_condition"], **{name: [bin_col] for name, (_, bin_col) in HISTOGRAMS.items()},
+    "road_feature_counts": ["feature", "value"], "count_by_daylight": ["sunrise_sunset"],
+}
+
 
 def _present(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -193,3 +205,34 @@ def report_table(agg: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reports as text
+
+
+# One record of a file: line breaks inside quotes belong to it.  Possessive repeats keep long fields off the stack.
+RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+")*+\n'
+
+
+def csv_field(text: Column) -> Column:
+    """A value as it stands in a file: nothing for a null, in quotes if it is empty or holds a comma, quote or line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike(r'[,"\n\r]'), quoted).otherwise(text)
+
+
+def report_lines(table: DataFrame) -> DataFrame:
+    """The lines (report, line_no, text) of every report's file, a header first, from :func:`report_table`."""
+    headers = [(name, 1, ",".join([*keys, COUNT])) for name, keys in KEY_COLUMNS.items()]
+    two_keys = F.col("report").isin([name for name, keys in KEY_COLUMNS.items() if len(keys) == 2])
+    second = F.when(two_keys, F.concat(F.lit(","), csv_field(F.col("key2")))).otherwise("")
+    text = F.concat(csv_field(F.col("key1")), second, F.lit(","), F.col(COUNT).cast("string"))
+    rows = table.select("report", (F.col("ord") + 1).cast("bigint").alias("line_no"), text.alias("text"))
+    return table.sparkSession.createDataFrame(headers, "report string, line_no bigint, text string").unionByName(rows)
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """The records (report, line_no, text) of whole files (report, value)."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(RECORD), F.lit(0))).alias("at", "record")
+    return files.select("report", records).select(
+        "report", (F.col("at") + 1).cast("bigint").alias("line_no"), F.expr("left(record, length(record) - 1)").alias("text"))
