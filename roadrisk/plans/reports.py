@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import reports as R
+from roadrisk.operators import surges
 from roadrisk.sources.tables import accidents, read_table
 
 
@@ -132,3 +133,13 @@ def state_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.state_markers(read_table(spark, data_dir, "state_centroids"),
                            read_table(spark, data_dir, "state_codes"),
                            accidents(spark, data_dir))
+
+
+def accident_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three accidents or more at one weather station, each at most half an hour after another."""
+    return surges.accident_waves(accidents(spark, data_dir))
+
+
+def unusual_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a county had far more accidents than in the year before."""
+    return surges.unusual_weeks(accidents(spark, data_dir))
