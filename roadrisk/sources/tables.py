@@ -24,14 +24,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_accidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_accidents(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Raw accident records under the declared 46-column schema.
 
     ``fmt='csv'`` reads the headered export: fields are bound by position, an
-    unparsable field becomes NULL, and names become snake_case.
+    unparsable field becomes NULL, and names become snake_case.  Quotes inside
+    a field are doubled.  ``multi_line`` allows line breaks inside fields, at
+    the price of one task per file.
     """
     if fmt == "csv":
-        df = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+        df = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"').option("multiLine", multi_line)
               .schema(ACCIDENT_SCHEMA).csv(path))
     else:
         df = spark.read.parquet(path)

@@ -22,7 +22,8 @@ from roadrisk.sources.tables import accidents, read_table
 
 @pytest.fixture(scope="module")
 def small_model(spark, sf001):
-    home = fresh_dir(spark, "test-model")
+    # The jobs that apply the saved model of this data folder find it here.
+    home = jobs.model_home(spark, sf001)
     result = jobs.run_train_risk_model(spark, jobs._examples(spark, sf001), home, n_trees=30).collect()[0]
     return home, result
 
@@ -79,6 +80,43 @@ def test_curve_matches_final_loss(spark, small_model):
     assert valid[-1] / 2 == pytest.approx(result["log_loss"], rel=1e-6)
 
 
+def test_curve_job_lists_every_round(spark, sf001, small_model):
+    _, result = small_model
+    curve = jobs.boosting_curve(spark, sf001).orderBy("iteration").collect()
+    assert [r.iteration for r in curve] == list(range(1, 31))
+    assert curve[-1].valid_loss == pytest.approx(result["log_loss"], rel=1e-6)
+    assert curve[-1].train_loss < curve[0].train_loss
+
+
+def test_every_usable_example_is_scored(spark, sf001, small_model):
+    scored = jobs.score_examples(spark, sf001)
+    assert scored.columns == ["start_lat", "start_lng", "start_hour2", "label", "prob", "prediction"]
+    usable = FE.usable_examples(jobs._examples(spark, sf001)).select("start_lat", "start_lng", "start_hour2", "label")
+    assert sorted(map(repr, scored.select(usable.columns).collect())) == sorted(map(repr, usable.collect()))
+    mean = {r.label: r.p for r in scored.groupBy("label").agg(F.avg("prob").alias("p")).collect()}
+    assert mean[1] > mean[0]
+    assert scored.where("prob < 0 or prob > 1 or prediction <> cast(prob > 0.5 as int)").count() == 0
+
+
+def test_feature_gain_matches_the_trees(spark, sf001, small_model):
+    home, _ = small_model
+    gains = {}
+
+    def walk(node):
+        if node.getClass().getSimpleName() == "InternalNode":
+            gains.setdefault(TREE_FEATURES[node.split().featureIndex()], []).append(node.gain() * node.impurityStats().count())
+            walk(node.leftChild())
+            walk(node.rightChild())
+
+    for tree in PipelineModel.load(f"{home}/model").stages[-1]._java_obj.trees():
+        walk(tree.rootNode())
+    expected = sorted(((-sum(g) / len(g), name) for name, g in gains.items()))[:15]
+    found = jobs.feature_gain(spark, sf001).orderBy("rank").collect()
+    assert [(r["rank"], r.feature) for r in found] == [(i, name) for i, (_, name) in enumerate(expected, 1)]
+    assert [r.mean_gain for r in found] == pytest.approx([-g for g, _ in expected])
+    assert "crossing" in [r.feature for r in found[:5]]
+
+
 def test_hotspot_risk_answers_readable_requests(spark, odd, small_model):
     home, _ = small_model
     model = PipelineModel.load(f"{home}/model")

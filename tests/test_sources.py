@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, rows_of
@@ -15,7 +17,7 @@ from roadrisk.operators.geo import zip_table
 from roadrisk.plans import cleaning as clean_jobs
 from roadrisk.session import fresh_dir
 from roadrisk.sources import files
-from roadrisk.sources.tables import read_table
+from roadrisk.sources.tables import accidents, read_accidents, read_table
 
 
 def _csv(df, path, **options):
@@ -36,6 +38,25 @@ def test_read_coordinates_many_parts(spark):
     assert got == sorted([(34.1, -118.2), (35.0, -117.0), (None, -118.5), (36.5, None)], key=repr)
 
 
+@pytest.mark.parametrize("break_", [" ", "\n"])
+def test_raw_export_equals_the_stored_table(spark, odd, break_):
+    """The headered export as spreadsheets write it: other column names, doubled quotes, commas and line breaks in text."""
+    stored = accidents(spark, odd)
+    # Made-up description with every character that needs quoting.
+    table = stored.unionByName(stored.limit(1).withColumn("description", F.lit(f'He said "stop", then{break_}left\\ "'))).collect()
+    path = fresh_dir(spark, "test-export").removeprefix("file:")
+    os.makedirs(path)
+    with open(f"{path}/export.csv", "w", newline="") as fh:
+        writer = csv.writer(fh)
+        writer.writerow([f"Column {i}" for i in range(len(stored.columns))])
+        writer.writerows([["" if v is None else str(v) for v in row] for row in table])
+    back = read_accidents(spark, path, fmt="csv", multi_line=break_ == "\n")
+    assert back.schema == stored.schema
+    # An empty field reads as null.
+    expected = [tuple(None if v == "" else v for v in row) for row in table]
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, expected))
+
+
 def test_read_labelled_round_trip_in_latin1(spark, sf0001):
     stored = read_table(spark, sf0001, "site_examples")
     # Made-up street name with a Latin-1 letter, to check the encoding.
