@@ -68,6 +68,11 @@ def unpack(payload: bytes, first: int = 0, end: int | None = None) -> np.ndarray
     return np.concatenate(out)[first % BLOCK:][:end - first]
 
 
+def _is_latin(letter: str) -> bool:
+    """Whether a character is a Latin letter that stays one when it is lowered; a dotted capital I gains a mark."""
+    return letter.isalpha() and letter < "\u0250" and letter != "\u0130"
+
+
 class WordTable:
     """Encodes texts with a tokenizer that never joins letters over white space, each distinct word once."""
 
@@ -90,11 +95,11 @@ class WordTable:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         table = self.table
         new = [w for w in set().union(*split) if w not in table]
-        # A full stop or comma after a letter is a token of its own, so such a word shares its stem's ids.  Special
+        # A full stop or comma after a Latin letter is a token of its own, so such a word shares its stem's ids.  Special
         # tokens are told apart by case; other ASCII words have the ids of their lower case, if the tokenizer lowers it.
         stems = {}
         for w in new:
-            end = w[-1:] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else ""
+            end = w[-1:] if w[-1:] in (".", ",") and _is_latin(w[-2:-1]) else ""
             stem = w[:-1] if end else w
             stems[w] = (stem.lower() if self.lowers and stem.isascii() and "<" not in stem else stem, end)
         self._add(list({*(stem for stem, _ in stems.values()), ".", ",", ""} - table.keys()))

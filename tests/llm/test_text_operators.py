@@ -328,3 +328,12 @@ def test_hashes_of_kept_text(spark, data_root):
     found = jobs.cut_repeated_passages(spark, os.path.join(data_root, "sf0.001")).where("n_removed = 0").join(
         spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")), "doc_id").collect()
     assert found and all(r.kept_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest() for r in found)
+
+
+def test_word_table_equals_the_library_on_random_odd_texts():
+    """Letters that gain marks when lowered or composed, contractions, digits and special tokens next to full stops."""
+    rng, table = random.Random(4), token_blocks.WordTable(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
+    letters = "aBcéİıßΣσςक़̇́.,'s 0١٢\n\tㄱ가ŉǰÅẞ<|>-日x"
+    odd = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000)] + ["İ.", "x İ, y", "क़."]
+    expected = table.tokenizer.encode_batch_fast(odd, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in table.encode(odd)] == [x.ids for x in expected]
