@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 _MARKED = re.compile(f"{MARKER}+[^{MARKER}]*")
 #: Words that a Python worker keeps segmented; a full table starts anew, which changes no result.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
+#: Rows that are worked on at a time.
+ROWS = 500
 
 
 class PieceTable:
@@ -95,6 +97,23 @@ def decode(ids: Column, model_file: str) -> Column:
 
 
 def with_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with the columns ``ids`` and ``decoded``; columns of those names are replaced."""
-    encoded = docs.withColumn("ids", encode(F.col(text), model_file))
-    return encoded.withColumn("decoded", decode(F.col("ids"), model_file))
+    """``docs`` with the columns ``ids`` and ``decoded``; columns of those names are replaced.
+
+    Both come from one pass over the texts: see :func:`encode` and :func:`decode`.
+    """
+    coded_type = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def code(column: pa.Array) -> pa.Array:
+        table, parts = _table(model_file), []
+        for at in range(0, len(column), ROWS):
+            encoded = table.encode([t or "" for t in column.slice(at, ROWS).to_pylist()])
+            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
+            ids = np.frombuffer(b"".join(encoded), "<i4")
+            decoded = [table.model.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)),
+                                                     pa.array(decoded, pa.string())], ["ids", "decoded"]))
+        return pa.chunked_array(parts, coded_type).combine_chunks()
+
+    coded = docs.withColumn("__coded", code(F.col(text)))
+    return coded.withColumns({"ids": F.col("__coded.ids"), "decoded": F.col("__coded.decoded")}).drop("__coded")
