@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 _MARKED = re.compile(f"{MARKER}+[^{MARKER}]*")
-#: Words that a Python worker keeps segmented; a full table starts anew, which changes no result.
-TABLE_WORDS = 250_000
+#: Words that a Python worker keeps segmented; a full table starts anew, which changes no result.  Idle workers of
+#: earlier jobs keep their tables too, so an executor may hold several.
+TABLE_WORDS = 60_000
 #: Rows that are worked on at a time.
 ROWS = 500
 
