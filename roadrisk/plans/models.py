@@ -301,3 +301,16 @@ def risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "risk_map", data_dir)
     risk.risk_map(accidents(spark, data_dir), model).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def station_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of the ten fullest accident cells around each weather station in every hour of fetched weather."""
+    from roadrisk.operators import risk
+    from roadrisk.operators import weather as W
+    from roadrisk.sources.tables import accidents
+
+    model, _ = risk_model(spark, data_dir)
+    acc = accidents(spark, data_dir)
+    latest = W.latest_payloads(read_table(spark, data_dir, "weather_payload"))
+    fetched, _ = W.normalize_weather(latest, W.station_timezones(acc))
+    return risk.station_risk_forecast(acc, fetched, model)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import reports as R
-from roadrisk.operators import surges
+from roadrisk.operators import disruption, surges
 from roadrisk.sources.tables import accidents, read_table
 
 
@@ -143,3 +143,8 @@ def accident_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a county had far more accidents than in the year before."""
     return surges.unusual_weeks(accidents(spark, data_dir))
+
+
+def traffic_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long accidents disturb traffic in each county, and how many do so at once."""
+    return disruption.traffic_disruption(accidents(spark, data_dir))

@@ -223,3 +223,30 @@ def test_risk_map_scores_every_cell_for_each_hour(spark, odd, small_model):
     mapped = {(r.lat, r.lng): r.prob for r in rows if r.hour == 8}
     assert served[one.first_lat, one.first_lng] == pytest.approx(mapped[one.first_lat, one.first_lng])
     assert risk.risk_map(acc, model, (0.0, 1.0, 0.0, 1.0)).count() == 0
+
+
+def test_station_forecast_scores_the_fullest_cells_under_each_hours_weather(spark, odd, small_model):
+    """Made-up weather with repeated, unusable and tied observations; cells against a plain count."""
+    model = PipelineModel.load(f"{small_model[0]}/model")
+    acc = accidents(spark, odd)
+    size = {}
+    for r in grid_cells(acc, by=("airport_code",)).collect():
+        size.setdefault(r.airport_code, []).append((-r.num_accidents, r.cell_lat, r.cell_lng))
+    station = min((s for s in size if s), key=lambda s: (min(size[s]), s))
+    seen = [(station, "2023-01-02 07:10:00", None, 50.0, "Fair"), (station, "2023-01-02 07:20:00", 30.0, 50.0, " "),
+            (station, "2023-01-02 07:53:00", 40.0, 60.0, "Snow"), (station, "2023-01-02 07:53:00", 31.0, 60.0, "Light Rain"),
+            (station, "2023-01-02 07:59:00", 10.0, 10.0, "Fair"), (station, "2023-01-02 08:00:00", 50.0, None, "Fair"),
+            ("K000", "2023-01-02 08:00:00", 50.0, 50.0, "Fair")]
+    weather = spark.createDataFrame(seen + seen, "airport_code string, at string, temperature double, humidity double, condition string")
+    weather = weather.withColumn("obs_time", F.expr("cast(at as timestamp_ntz)")).drop("at")
+    hour = risk.station_hours(weather.where(F.col("airport_code") == station)).collect()
+    assert [tuple(r)[2:] for r in hour] == [(31.0, 60.0, "Light Rain")]
+    rows = risk.station_risk_forecast(acc, weather, model).collect()
+    assert sorted((-r.num_accidents, r.cell_lat, r.cell_lng) for r in rows) == sorted(size[station])[:10]
+    assert {str(r.forecast_hour) for r in rows} == {"2023-01-02 07:00:00"}
+    # A cell's score is that of a request at its place under the same weather and hour.
+    ask = spark.createDataFrame([(i, r.lat, r.lng, "31", "60", "Light Rain", "2023-01-02T07:00") for i, r in enumerate(rows)],
+                                "request_id long, lat double, lng double, temperature string, humidity string, condition string, date string")
+    served = {(r.lat, r.lng): r.prob for r in risk.hotspot_risk(ask, acc.where(F.col("airport_code") == station), model).collect()}
+    shared = [r for r in rows if (r.lat, r.lng) in served]
+    assert shared and all(served[r.lat, r.lng] == pytest.approx(r.prob) for r in shared)
