@@ -59,6 +59,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors = vectors.select("vec_id", "vector").where("vec_id is not null and vector is not null")
     queries = queries.select("vec_id", "vector").where("vec_id is not null and vector is not null").dropDuplicates()
     n, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    # An id's own rows never answer it, so a query must reach as many rows more.
+    repeated = vectors.groupBy("vec_id").agg(F.count("*").alias("own_rows")).where("own_rows > 1")
+    queries = queries.join(repeated, "vec_id", "left").fillna(1, "own_rows")
     width = max(width, queries.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0], 1)
     count = min(MOST_PIVOTS, max(1, math.isqrt(n) // 2))
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).select("vector").collect()
@@ -97,10 +100,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 centre = rows @ pivots.T
                 reach = np.linalg.norm(rows, axis=1)[:, None] * radii
                 slack = 1e-9 * (np.abs(centre) + reach) + 1e-6
-                # Cells by falling lower bound: the first to bring k rows besides the query's own sets the score to beat.
+                # Cells by falling lower bound: the first to bring k rows besides those of the query's id sets the score to beat.
                 low = np.where(sizes > 0, centre - reach - slack, -np.inf)
                 by_bound = np.argsort(-low, axis=1)
-                enough = np.minimum((np.cumsum(sizes[by_bound], axis=1) <= k).sum(axis=1), len(pivots) - 1)
+                wanted = k + batch.column("own_rows").to_numpy()[:, None]
+                enough = np.minimum((np.cumsum(sizes[by_bound], axis=1) < wanted).sum(axis=1), len(pivots) - 1)
                 beaten = np.take_along_axis(low, np.take_along_axis(by_bound, enough[:, None], 1), 1)
                 query, cell = np.nonzero((centre + reach + slack >= beaten) & (sizes > 0))
                 query, cell = np.repeat(query, blocks[cell]), np.repeat(cell, blocks[cell])
