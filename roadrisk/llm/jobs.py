@@ -53,11 +53,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every byte that lies in a 400-byte string found more than once; count and hash what is left."""
+    """Remove every byte that lies in a 400-byte string found more than once; count, hash and return what is left.
+
+    ``kept_text`` is the remaining text without characters that a cut has split.
+    """
     cut = repeated_passages.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).cast("long").alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      repeated_passages.whole_characters(F.col("kept")).alias("kept_text"))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
