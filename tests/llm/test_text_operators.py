@@ -201,6 +201,16 @@ def test_top_k_matches_all_scores(spark):
     assert found == sorted(expected)
 
 
+def test_top_k_of_a_repeated_id(spark):
+    """An id with more rows than k, all with the highest scores, still gets k other rows."""
+    rng = np.random.default_rng(3)
+    rows = [(1, [90, 90])] * 40 + [(i, [int(x) for x in rng.integers(-50, 50, 2)]) for i in range(2, 400)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(tuple(r) for r in top_k.nearest(table, table.where("vec_id = 1"), 5).collect())
+    best = sorted((-90 * sum(v), i) for i, v in rows if i != 1)[:5]
+    assert found == [(1, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+
+
 def test_unusable_vectors_are_null(spark):
     table = spark.createDataFrame([(1, [0.5, -0.25]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("-inf"), 1.0])],
                                   "vec_id long, v array<float>")
@@ -258,6 +268,29 @@ def test_anchors_do_not_depend_on_their_surroundings(spark):
     assert [len(found[i]) for i in (2, 3)] == [1, 1]
 
 
+def test_an_edit_leaves_most_of_a_text_without_spaces(spark):
+    """Made-up Chinese and emoji texts: an edit of a few characters keeps them near, other texts are far."""
+    rng = random.Random(9)
+    han = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400)) for _ in range(2)]
+    signs = "".join(chr(0x1F600 + rng.randrange(60)) for _ in range(300))
+    lines = [prose(rng, 1) for _ in range(200)]
+    pairs = [(han[0], han[0][:200] + "x" + han[0][203:]), (han[0], han[1]), (signs, signs[:100] + signs[104:]),
+             ("\n".join(lines), "\n".join(lines[:90] + ["new"] + lines[90:])), (None, ""), (" ", " ")]
+    a, b = (fingerprints.sketch(fingerprints.word_hashes(F.col(c))) for c in "ab")
+    near = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(fingerprints.likeness(a, b)).collect()]
+    assert near[0] > 0.8 and near[1] < 0.05 and near[2] > 0.8 and near[3] > 0.8 and near[4:] == [1.0, 1.0]
+
+
+def test_one_far_key_does_not_widen_the_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROWS_PER_BUCKET", 20)
+    ids = [*range(-500, 500), 2 ** 62]
+    table = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next(table, "doc_id", ["text"]).collect()}
+    assert found == {a: f"t{b}" for a, b in zip(ids, [*ids[1:], ids[0]], strict=True)}
+    sizes = fingerprints.with_range(table, "doc_id").groupBy("range").count().toPandas()["count"]
+    assert sizes.max() <= 40
+
+
 def test_next_rows_over_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_BUCKET", 3)
     ids = [1, 2, 3, 50, 51, 52, 53, 400]
@@ -328,6 +361,7 @@ def test_hashes_of_kept_text(spark, data_root):
     found = jobs.cut_repeated_passages(spark, os.path.join(data_root, "sf0.001")).where("n_removed = 0").join(
         spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")), "doc_id").collect()
     assert found and all(r.kept_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest() for r in found)
+    assert all(r.kept_text == (r.text or "") for r in found)
 
 
 def test_word_table_equals_the_library_on_random_odd_texts():
