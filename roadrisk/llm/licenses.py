@@ -33,12 +33,43 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+            "following conditions are met."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
 ]
+#: Licences that add a condition to the notice of a wider family; they win over any other notice of the text.
+NARROWER = {"BSD-3-Clause"}
+#: Version numbers: a notice must have those of its template.
+VERSIONS = ["1", "2", "3", "4"]
+#: Words that tell licences of a family apart, by a word that its notices share: notice and template must agree in them.
+TELLING = {"gnu": ["affero", "lesser"], "cc": ["nc", "nd", "sa"], "commons": ["noncommercial", "noderivatives", "sharealike"]}
+UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)(\.[a-z]+)?$"
 LEAST_COSINE = 0.8
 
@@ -48,6 +79,11 @@ def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return SubstringHasher(data, LOWER_CODES)(starts, ends), starts, first
 
 
+def _word_hash(word: str) -> int:
+    data = np.frombuffer(word.encode(), np.uint8)
+    return _line_words(data, np.array([0, len(data)]))[0][0]
+
+
 class Templates:
     """Term names of the templates, and their unit vectors once term weights are known."""
 
@@ -56,9 +92,19 @@ class Templates:
         texts = pa.array([text for _, text in templates], pa.string())
         ((data, offsets),) = runs(texts, 1 << 30)
         hashed, _, first = _line_words(data, offsets)
-        self.terms, column = np.unique(hashed, return_inverse=True)
+        listed = {word: _word_hash(word) for word in [*VERSIONS, *TELLING, *sum(TELLING.values(), [])]}
+        self.terms = np.unique(np.concatenate([hashed, np.array([*listed.values()], np.uint64)]))
         self.counts = np.zeros((len(templates), len(self.terms)))
-        np.add.at(self.counts, (np.repeat(np.arange(len(templates)), np.diff(first)), column), 1)
+        np.add.at(self.counts, (np.repeat(np.arange(len(templates)), np.diff(first)), self.places(hashed)), 1)
+        place = {word: int(np.searchsorted(self.terms, h)) for word, h in listed.items()}
+        #: Terms that a notice must have, and must not have, to bear a template's name.
+        self.needed, self.barred = np.zeros_like(self.counts), np.zeros_like(self.counts)
+        for word in VERSIONS:
+            self.needed[:, place[word]] = self.counts[:, place[word]] > 0
+        for family, kinds in TELLING.items():
+            for word in kinds:
+                has, related = self.counts[:, place[word]] > 0, self.counts[:, place[family]] > 0
+                self.needed[:, place[word]], self.barred[:, place[word]] = has & related, ~has & related
 
     def places(self, hashed: np.ndarray) -> np.ndarray:
         """Place of each hash among the terms, -1 for other words."""
@@ -69,6 +115,7 @@ class Templates:
 def own_licences(files: DataFrame, text: str = "text", templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``files`` with ``licence`` and ``cosine`` of the best template, null where none reaches ``LEAST_COSINE``.
 
+    Version numbers and the words in ``TELLING`` must agree with the template.
     Term weights come from the counts of all texts.  A null text counts as
     empty and names no licence.  Equal cosines go to the earlier template.
     """
@@ -95,6 +142,9 @@ def own_licences(files: DataFrame, text: str = "text", templates: list[tuple[str
     unit = known.counts * weight
     unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).T.copy()
 
+    telling = np.flatnonzero((known.needed + known.barred).any(axis=0))
+    narrower = np.array([name in NARROWER for name in known.names])
+
     def best(place: np.ndarray, part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """Best template and cosine of each part; ``part`` numbers the part of each word."""
         inside = place >= 0
@@ -110,6 +160,10 @@ def own_licences(files: DataFrame, text: str = "text", templates: list[tuple[str
         cosine, name = np.zeros(parts), np.zeros(parts, int)
         if len(near):
             dots /= np.sqrt(length[near])[:, None]
+            has = np.zeros((len(near), len(telling)))
+            tells = pick & np.isin(column, telling)
+            has[np.searchsorted(near, row[tells]), np.searchsorted(telling, column[tells])] = 1
+            dots[((1 - has) @ known.needed[:, telling].T + has @ known.barred[:, telling].T) > 0] = 0
             name[near], cosine[near] = (dots > dots.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1), dots.max(axis=1)
         return name, cosine
 
@@ -128,7 +182,7 @@ def own_licences(files: DataFrame, text: str = "text", templates: list[tuple[str
                 name, cosine = best(place, part, len(cut))
                 owner = np.searchsorted(offsets, cut, "right") - 1
                 for p in np.flatnonzero(cosine >= LEAST_COSINE):
-                    if cosine[p] > found[owner[p]]:
+                    if (narrower[name[p]], cosine[p]) > (narrower[top[owner[p]]] and found[owner[p]] > 0, found[owner[p]]):
                         top[owner[p]], found[owner[p]] = name[p], cosine[p]
             names += [known.names[t] if c else None for t, c in zip(top, found, strict=True)]
             cosines += [float(c) if c else None for c in found]
@@ -142,13 +196,15 @@ def with_inherited(files: DataFrame, path: str = "path") -> DataFrame:
     """``files`` with ``licence_from``, and with ``licence`` filled from the nearest licence file above.
 
     ``files`` has ``licence``, null where a file names none.  Its own licence
-    comes from its own path.  Where a folder has several licence files, the
-    first by name counts.  A file with a null path, or with no licence file
-    above it, keeps its null.
+    comes from its own path.  A licence file that names none is ``unknown``,
+    and so are the files that it is nearest to.  Where a folder has several
+    licence files, the first known one by name counts.  A file with a null
+    path, or with no licence file above it, keeps its null.
     """
     folder, name = F.regexp_extract(path, r"^(.*)/[^/]*$", 1), F.regexp_extract(path, r"([^/]*)$", 1)
-    given = (files.where(F.col("licence").isNotNull() & name.rlike(LICENCE_FILE)).groupBy(folder.alias("folder"))
-             .agg(F.min(F.struct(F.col(path).alias("from"), "licence")).alias("given")))
+    files = files.withColumn("licence", F.coalesce("licence", F.when(name.rlike(LICENCE_FILE), UNKNOWN)))
+    given = (files.where(name.rlike(LICENCE_FILE)).groupBy(folder.alias("folder"))
+             .agg(F.min(F.struct((F.col("licence") == UNKNOWN).alias("last"), F.col(path).alias("from"), "licence")).alias("given")))
     steps = F.split(F.regexp_extract("file", r"^(.*)/[^/]*$", 1), "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: F.struct(
         depth.alias("depth"), F.array_join(F.slice(steps, 1, depth), "/").alias("folder")))

@@ -329,6 +329,32 @@ def test_licences_are_found_and_inherited(spark):
                      "p/z.txt": ("CC-BY-NC-4.0", "p/z.txt"), "q/z.txt": (None, None), None: (None, None), "top": (None, None)}
 
 
+def test_related_licences_are_told_apart(spark):
+    """Notices as projects write them, other than the templates: versions and kinds must agree, or no name is given."""
+    gnu = ("{0} is free software: you can redistribute it and/or modify it under the\nterms of the GNU {1}General Public License as published "
+           "by\nthe Free Software Foundation, either version {2} of the License, or\n(at your option) any later version.")
+    bsd = ("Copyright (c) 2019, A. Maker\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n\n")
+    third = ("3. Neither the name of A. Maker nor the names of its\ncontributors may be used to endorse or promote products derived from\n"
+             "this software without specific prior written permission.\n")
+    texts = {gnu.format("Foo", "", 3): "GPL-3.0", gnu.format("Foo", "", 2): "GPL-2.0", gnu.format("Foo", "Affero ", 3): "AGPL-3.0",
+             gnu.format("Foo", "Lesser ", "2.1"): "LGPL-2.1", gnu.format("Foo", "Lesser ", 3): "LGPL-3.0", gnu.format("Foo", "", 1): None,
+             bsd: "BSD", bsd + third: "BSD-3-Clause", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY 3.0": None,
+             "Licensed under CC BY-NC-SA 4.0": None, "licensed under the Apache License, Version 1.1": None,
+             "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided "
+             "that the above\ncopyright notice and this permission notice appear in all copies.": "ISC"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.licence for r in licenses.own_licences(rows).collect()} == texts
+
+
+def test_an_unknown_licence_file_covers_its_folder(spark):
+    rows = [("a/LICENSE", "MIT"), ("a/b/LICENSE", None), ("a/b/x", None), ("a/b/c/COPYING", "ISC"), ("a/b/c/LICENSE", None), ("a/b/c/x", None)]
+    found = licenses.with_inherited(spark.createDataFrame(rows, "path string, licence string")).collect()
+    assert {r.path: (r.licence, r.licence_from) for r in found} == {
+        "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/LICENSE": ("unknown", "a/b/LICENSE"), "a/b/x": ("unknown", "a/b/LICENSE"),
+        "a/b/c/COPYING": ("ISC", "a/b/c/COPYING"), "a/b/c/LICENSE": ("unknown", "a/b/c/LICENSE"), "a/b/c/x": ("ISC", "a/b/c/COPYING")}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_dedup.near_duplicates(none).count() == 0
