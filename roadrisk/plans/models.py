@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -124,18 +125,12 @@ TUNE_SETTINGS = dict(depth=3, rate=0.01, min_rows=M.rows_for_child_weight(5), su
                      seed=233)
 
 
-def _f1_by_stage(scored: DataFrame, stages: list[int]) -> DataFrame:
-    """F1 of class 1 for each number of trees, from staged log-odds (predict 1 when p > 0.5)."""
-    exploded = scored.select("label", "fold", F.posexplode("margins").alias("i", "m"))
-    pred = (F.col("m") > 0).cast("int")
-    y = F.col("label")
-    agg = exploded.groupBy("fold", "i").agg(F.count_if((y == 1) & (pred == 1)).alias("tp"),
-                                            F.count_if((y == 0) & (pred == 1)).alias("fp"),
-                                            F.count_if((y == 1) & (pred == 0)).alias("fn"))
-    f1 = F.when(2 * F.col("tp") + F.col("fp") + F.col("fn") > 0,
-                2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).otherwise(F.lit(0.0))
-    stage = F.element_at(F.array(*[F.lit(s) for s in stages]), F.col("i") + 1)
-    return agg.select(stage.alias("num_trees"), "fold", f1.alias("f1"))
+def _f1_by_fold(scored: DataFrame) -> DataFrame:
+    """F1 of class 1 for each number of trees and fold."""
+    y, pred = F.col("label"), F.col("prediction")
+    hits, wrong = F.count_if((y == 1) & (pred == 1)), F.count_if(y != pred)
+    f1 = F.when(2 * hits + wrong > 0, 2 * hits / (2 * hits + wrong)).otherwise(F.lit(0.0))
+    return scored.groupBy("num_trees", "fold").agg(f1.alias("f1"))
 
 
 def tune_boosted(spark: SparkSession, data_dir: str, grid: list[int] = TUNE_GRID, folds: int = 5) -> DataFrame:
@@ -163,24 +158,18 @@ def run_tune_boosted(spark: SparkSession, home: str, grid: list[int] = TUNE_GRID
     train = train.checkpoint()
     stages = sorted(grid)
 
-    def run_fold(k: int) -> DataFrame:
-        model = M.fit_boosted(train.where(F.col("fold") != k), TREE_FEATURES, n_trees=stages[-1], **TUNE_SETTINGS)
-        path = f"{home}/tune/fold_{k}"
-        model.write().overwrite().save(path)
-        ens = trees.load_ensemble(spark, path)
-        held = train.where(F.col("fold") == k)
-        return trees.staged_scores(held, ens, TREE_FEATURES, stages, keep=["label", "fold"])
+    def fit(rows: DataFrame) -> PipelineModel:
+        return M.fit_boosted(rows, TREE_FEATURES, n_trees=stages[-1], **TUNE_SETTINGS)
 
     with ThreadPoolExecutor(max_workers=folds + 1) as pool:
-        whole = pool.submit(M.fit_boosted, train, TREE_FEATURES, n_trees=stages[-1], **TUNE_SETTINGS)
-        scored = list(pool.map(run_fold, range(folds)))
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    scores = (_f1_by_stage(union, stages).groupBy("num_trees").agg(F.avg("f1").alias("mean_f1"))
+        whole, *models = pool.map(fit, [train, *[train.where(F.col("fold") != k) for k in range(folds)]])
+    held = [M.score(M.first_trees(model, count), train.where(F.col("fold") == k))
+            .select("fold", "label", "prediction", F.lit(count).alias("num_trees"))
+            for k, model in enumerate(models) for count in stages]
+    scores = (_f1_by_fold(reduce(DataFrame.unionByName, held)).groupBy("num_trees").agg(F.avg("f1").alias("mean_f1"))
               .orderBy("num_trees").collect())
     best = max(scores, key=lambda r: (r["mean_f1"], -r["num_trees"]))["num_trees"]
-    M.first_trees(whole.result(), best).write().overwrite().save(f"{home}/tuned")
+    M.first_trees(whole, best).write().overwrite().save(f"{home}/tuned")
     rows = [(int(r["num_trees"]), float(r["mean_f1"]), r["num_trees"] == best) for r in scores]
     return spark.createDataFrame(rows, "num_trees int, mean_f1 double, best boolean")
 
@@ -264,23 +253,26 @@ def feature_gain(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return top.select(rank.alias("rank"), "feature", "mean_gain")
 
 
+def _named_test_rows(spark: SparkSession, home: str) -> DataFrame:
+    """Test rows of the saved split, numbered by their place in its files."""
+    return spark.read.parquet(f"{home}/split").where("split = 'test'").withColumn("row_id", F.monotonically_increasing_id())
+
+
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact path-dependent Shapley values of the saved risk model for every test row."""
-    _, home = risk_model(spark, data_dir)
-    ens = trees.load_ensemble(spark, f"{home}/model")
-    test = spark.read.parquet(f"{home}/split").where("split = 'test'")
-    return trees.attributions(test, ens, TREE_FEATURES, keep=["label"])
-
+    model, home = risk_model(spark, data_dir)
+    explained = trees.attributions(_named_test_rows(spark, home), model, f"{home}/model", TREE_FEATURES, "row_id")
+    return explained.select("label", "margin", "base_value", "shap")
 
 
 def local_surrogates(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Local linear explanations of the saved risk model's score for every test row."""
-    _, home = risk_model(spark, data_dir)
-    split = spark.read.parquet(f"{home}/split")
-    stats = surrogates.feature_stats(split.where("split = 'train'"), TREE_FEATURES, [*FLAGS, *CONDITION_COLUMNS])
-    test = split.where("split = 'test'").withColumn("row_id", F.monotonically_increasing_id())
-    return surrogates.local_surrogates(test, trees.load_ensemble(spark, f"{home}/model"), stats, TREE_FEATURES,
-                                       ["row_id", "label"], n)
+    model, home = risk_model(spark, data_dir)
+    train = spark.read.parquet(f"{home}/split").where("split = 'train'")
+    stats = surrogates.feature_stats(train, TREE_FEATURES, [*FLAGS, *CONDITION_COLUMNS])
+    test = _named_test_rows(spark, home)
+    explained = surrogates.local_surrogates(test, model, stats, TREE_FEATURES, "row_id", n)
+    return test.select("row_id", "label").join(explained, "row_id")
 
 
 def hotspot_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Risk models: exact split sizes, reload stability, tree reading, Shapley laws and request answers."""
+"""Risk models: exact split sizes, reload stability, Shapley values, surrogates and request answers."""
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -46,30 +47,57 @@ def test_reloaded_model_scores_the_same(spark, small_model):
     assert a == b and all(0.0 <= r[0] <= 1.0 for r in a)
 
 
-def test_tree_reader_matches_the_model(spark, small_model):
-    home, _ = small_model
-    ens = trees.load_ensemble(spark, f"{home}/model")
-    split = spark.read.parquet(f"{home}/split")
-    pdf = split.toPandas()
-    probs = M.score(PipelineModel.load(f"{home}/model"), split).toPandas()["prob"].to_numpy()
-    x = pdf[TREE_FEATURES].to_numpy(float)
-    mine = 1 / (1 + np.exp(-trees.margins(ens, x)))
-    assert np.abs(mine - probs).max() < 1e-9
-    staged = trees.staged_margins(ens, x, [10, 30])
-    assert np.allclose(staged[:, 1], trees.margins(ens, x))
+def brute_force_values(nodes: dict, row: list[float]) -> list[float]:
+    """Shapley values of one row by trying every set of known features; unknown ones follow the training shares."""
+    used = sorted({n.feature for n in nodes.values() if n.leftChild >= 0})
+
+    def value(known: set[int], tree: int, at: int = 0) -> float:
+        node = nodes[tree, at]
+        if node.leftChild < 0:
+            return node.value
+        if node.feature in known:
+            return value(known, tree, node.leftChild if row[node.feature] <= node.threshold else node.rightChild)
+        below = (node.leftChild, node.rightChild)
+        return sum(nodes[tree, b].n_rows * value(known, tree, b) for b in below) / node.n_rows
+
+    trees_of = sorted({tree for tree, _ in nodes})
+    total = {known: sum(value(set(known), t) for t in trees_of) for k in range(len(used) + 1) for known in combinations(used, k)}
+    found = [0.0] * len(row)
+    for f in used:
+        for known, before in total.items():
+            if f not in known:
+                weight = 1 / (len(used) * math.comb(len(used) - 1, len(known)))
+                found[f] += weight * (total[tuple(sorted((*known, f)))] - before)
+    return found
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_attributions_equal_brute_force(spark, sf0001, depth):
+    home = fresh_dir(spark, "test-tiny-model")
+    jobs.run_train_risk_model(spark, jobs._examples(spark, sf0001), home, n_trees=3, depth=depth).collect()
+    model = PipelineModel.load(f"{home}/model")
+    nodes = {(n.tree, n.id): n for n in trees.tree_nodes(spark, model, f"{home}/model").collect()}
+    few = spark.read.parquet(f"{home}/split").limit(10).collect()
+    rows = spark.createDataFrame([(i, *[r[c] for c in TREE_FEATURES]) for i, r in enumerate([*few, few[0]])], ["name", *TREE_FEATURES])
+    found = trees.attributions(rows, model, f"{home}/model", TREE_FEATURES, "name").orderBy("name").collect()
+    assert len(found) == 11 and found[0].shap == pytest.approx(found[10].shap)
+    for r in found:
+        assert r.shap == pytest.approx(brute_force_values(nodes, [float(r[c]) for c in TREE_FEATURES]), abs=1e-9)
+    assert trees.attributions(rows.limit(0), model, f"{home}/model", TREE_FEATURES, "name").count() == 0
 
 
-def test_shapley_laws_and_brute_force(spark, sf0001):
-    home = fresh_dir(spark, "test-tiny-model")
-    jobs.run_train_risk_model(spark, jobs._examples(spark, sf0001), home, n_trees=3, depth=2).collect()
-    ens = trees.load_ensemble(spark, f"{home}/model")
-    x = spark.read.parquet(f"{home}/split").toPandas()[TREE_FEATURES].to_numpy(float)[:20]
-    phi = trees.shap_values(ens, x)
-    assert np.abs(trees.base_value(ens) + phi.sum(axis=1) - trees.margins(ens, x)).max() < 1e-6
-    used = {int(f) for f in ens.feature.ravel() if f >= 0}
-    assert np.all(phi[:, [i for i in range(len(TREE_FEATURES)) if i not in used]] == 0)
-    for row in x[:5]:
-        assert np.allclose(trees.shap_values(ens, row[None, :])[0], trees.brute_force_shap(ens, row), atol=1e-9)
+def test_attributions_add_up_to_the_models_own_score(spark, sf001, small_model):
+    home, _ = small_model
+    found = jobs.tree_attributions(spark, sf001).collect()
+    test = spark.read.parquet(f"{home}/split").where("split = 'test'")
+    assert len(found) == test.count() and len({r.base_value for r in found}) == 1
+    model = PipelineModel.load(f"{home}/model")
+    used = {n.feature for n in trees.tree_nodes(spark, model, f"{home}/model").where("leftChild >= 0").collect()}
+    for r in found:
+        assert r.base_value + sum(r.shap) == pytest.approx(r.margin, abs=1e-6)
+        assert len(r.shap) == len(TREE_FEATURES) and all(v == 0 for i, v in enumerate(r.shap) if i not in used)
+    probs = sorted(r.prob for r in M.score(model, test).collect())
+    assert sorted(1 / (1 + math.exp(-r.margin)) for r in found) == pytest.approx(probs, abs=1e-9)
 
 
 def test_curve_matches_final_loss(spark, small_model):
@@ -149,26 +177,37 @@ def test_request_parsing(spark):
     assert got[2]["token"] == "rain"
 
 
-def test_local_surrogates_explain_the_models_own_score(spark, small_model):
+def test_local_surrogates_explain_the_models_own_score(spark, sf001, small_model):
     home, _ = small_model
-    split = spark.read.parquet(f"{home}/split")
-    stats = surrogates.feature_stats(split.where("split = 'train'"), TREE_FEATURES, [*FLAGS, *CONDITION_COLUMNS])
-    rows = split.where("split = 'test'").withColumn("row_id", F.xxhash64(*TREE_FEATURES))
-    explained = surrogates.local_surrogates(rows, trees.load_ensemble(spark, f"{home}/model"), stats, TREE_FEATURES,
-                                            ["row_id"], n=100)
-    assert "Exchange" not in explained._jdf.queryExecution().executedPlan().toString()
+    explained = jobs.local_surrogates(spark, sf001, n=100)
     out = explained.collect()
-    scored = {r["row_id"]: r["prob"] for r in M.score(PipelineModel.load(f"{home}/model"), rows).collect()}
-    assert len(out) == rows.count() > 0
+    rows = spark.read.parquet(f"{home}/split").where("split = 'test'")
+    scored = M.score(PipelineModel.load(f"{home}/model"), rows).select("label", "prob")
+    assert len(out) == rows.count() == len({r.row_id for r in out}) > 0
     assert all(len(r["weights"]) == len(TREE_FEATURES) for r in out)
-    assert all(abs(r["prob"] - scored[r["row_id"]]) < 1e-9 for r in out)
+    assert sorted((r.label, round(r.prob, 9)) for r in out) == sorted((r.label, round(r.prob, 9)) for r in scored.collect())
 
 
-def test_surrogate_recovers_a_linear_score():
-    row, mean, scale = np.array([2.0, 1.0, -3.0]), np.array([0.0, 0.5, 0.0]), np.array([4.0, 0.0, 0.5])
-    copies = surrogates.perturb(row, mean, scale, 500, seed=1)
-    assert (copies[0] == row).all() and set(copies[:, 1]) == {0.0, 1.0}
-    steps = (copies - row) / np.array([4.0, 1.0, 0.5])
+def test_surrogates_shuffle_rows_and_not_their_copies(spark, small_model):
+    home, _ = small_model
+    split = spark.read.parquet(f"{home}/split")
+    stats = surrogates.feature_stats(split, TREE_FEATURES, [*FLAGS, *CONDITION_COLUMNS])
+    rows = split.withColumn("name", F.monotonically_increasing_id())
+    explained = surrogates.local_surrogates(rows, PipelineModel.load(f"{home}/model"), stats, TREE_FEATURES, "name", n=10)
+    plan = explained._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_surrogate_recovers_a_linear_score(spark):
+    stats = {"a": (0.0, 4.0), "b": (0.3, 0.0), "c": (0.0, 0.5)}
+    rows = spark.createDataFrame([(1, 2.0, 1.0, -3.0), (2, 2.0, 1.0, -3.0)], "name long, a double, b double, c double")
+    copies = surrogates.perturbed(rows, stats, ["a", "b", "c"], 2000, seed=1).orderBy("name", "copy").toPandas()
+    values = copies[["a", "b", "c"]].to_numpy()
+    assert (values[:2000] == values[2000:]).all() and values[0].tolist() == [2.0, 1.0, -3.0]
+    steps = (values[:2000] - values[0]) / np.array([4.0, 1.0, 0.5])
+    assert set(values[:, 1]) == {0.0, 1.0} and abs(values[:, 1].mean() - 0.3) < 0.05
+    assert np.abs(steps[:, [0, 2]].mean(axis=0)).max() < 0.1 and np.abs(steps[:, [0, 2]].std(axis=0) - 1).max() < 0.1
+    assert abs(np.corrcoef(steps[:, 0], steps[:, 2])[0, 1]) < 0.1
     intercept, weights, r2 = surrogates.fit_surrogate(steps, 0.3 + steps @ [0.2, -0.1, 0.05], width=1.3, alpha=1e-6)
     assert abs(intercept - 0.3) < 1e-4 and np.allclose(weights, [0.2, -0.1, 0.05], atol=1e-4) and r2 > 0.999
 
