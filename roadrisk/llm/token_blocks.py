@@ -26,6 +26,9 @@ SHARE = 0.95
 SEGMENT_IDS = 1 << 18
 #: Words that a Python worker keeps encoded; a full table starts anew, which changes no result.
 TABLE_WORDS = 1_000_000
+#: New words that are encoded as one text, and the character that stands between them.
+JOINED_WORDS = 1000
+MARK = "~"
 SEGMENTS = ("shard int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary")
 
 
@@ -83,11 +86,22 @@ class WordTable:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         letters = "The QUICK Brown FOX Jumps OVER A Lazy DOG"
         self.lowers = self.tokenizer.encode(letters).ids == self.tokenizer.encode(letters.lower()).ids
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.table: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _add(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.table.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(words, found, strict=True))
+        """Encode words in joined texts, which is cheaper than one by one, and cut the ids at the marks between them."""
+        alone = [w for w in words if MARK in w] if len(self.mark) == 1 else words
+        joined = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
+        parts = [joined[at:at + JOINED_WORDS] for at in range(0, len(joined), JOINED_WORDS)]
+        for part, ids in zip(parts, self._ids([f" {MARK} ".join(part) for part in parts]), strict=True):
+            cuts, raw = 4 * np.flatnonzero(ids == self.mark[0]), ids.tobytes()
+            each = map(slice, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])
+            self.table.update(zip(part, map(raw.__getitem__, each), strict=True))
+        self.table.update(zip(alone, (ids.tobytes() for ids in self._ids(alone)), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.table) > TABLE_WORDS:
@@ -95,15 +109,14 @@ class WordTable:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         table = self.table
         new = [w for w in set().union(*split) if w not in table]
-        # A full stop or comma after a Latin letter is a token of its own, so such a word shares its stem's ids.  Special
-        # tokens are told apart by case; other ASCII words have the ids of their lower case, if the tokenizer lowers it.
-        stems = {}
-        for w in new:
-            end = w[-1:] if w[-1:] in (".", ",") and _is_latin(w[-2:-1]) else ""
-            stem = w[:-1] if end else w
-            stems[w] = (stem.lower() if self.lowers and stem.isascii() and "<" not in stem else stem, end)
-        self._add(list({*(stem for stem, _ in stems.values()), ".", ",", ""} - table.keys()))
-        table.update([(w, table[stem] + table[end]) for w, (stem, end) in stems.items()])
+        # Special tokens are told apart by case; other ASCII words have the ids of their lower case, if the tokenizer lowers it.
+        lowered = [w.lower() if w.isascii() and "<" not in w else w for w in new] if self.lowers else new
+        # A full stop or comma after a Latin letter is a token of its own, so such a word shares its stem's ids.
+        stems = [w[:-1] if w.endswith((".", ",")) and _is_latin(w[-2:-1]) else w for w in lowered]
+        self._add(list({*stems, ".", ","}.difference(table)))
+        for w, low, stem in zip(new, lowered, stems, strict=True):
+            if w != stem:
+                table[w] = table[stem] if low == stem else table[stem] + table[low[-1]]
         return [b"".join(map(table.__getitem__, words)) for words in split]
 
 

@@ -111,6 +111,18 @@ def test_piece_ids_equal_the_library(docs, texts):
         assert found[3 * i]["decoded"] == model.decode(ids)
 
 
+def test_joined_words_encode_as_the_library_does(monkeypatch):
+    """Made-up strings of marks, special tokens, odd white space, combining marks and mixed case, in several batches."""
+    monkeypatch.setattr(token_blocks, "JOINED_WORDS", 7)
+    rng = random.Random(11)
+    parts = [*"abAZzé   \n\t.,~<|>'s12-İıΣς\u0301漢🎉\u00a0\u0085`;", "<|endoftext|>", "<|ENDOFTEXT|>", " ~ ", "I'LL", "~~"]
+    made_up = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(6000)]
+    table = token_blocks.WordTable(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
+    found = [ids for at in range(0, len(made_up), 2000) for ids in table.encode(made_up[at:at + 2000])]
+    whole = table.tokenizer.encode_batch(made_up, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [x.ids for x in whole]
+
+
 def test_token_blocks_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
