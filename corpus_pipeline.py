@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of over 50 words that stand elsewhere; a character that a cut splits goes with the passage."""
     cut = repeated_passages.without_repeats(docs, n_words=51)
-    kept = F.when(F.size("spans") > 0, repeated_passages.whole_characters(F.col("kept"))).otherwise(F.col("text"))
+    kept = F.when(F.size("spans") > 0, F.col("kept_text")).otherwise(F.col("text"))
     cut = cut.withColumn("text", kept)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

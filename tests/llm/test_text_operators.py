@@ -200,6 +200,13 @@ def test_repeated_words_match_every_passage(spark):
     assert bytes(found[90]["kept"]).decode() == chinese[:100] + chinese[300:] and not found[91]["kept"]
 
 
+@pytest.mark.parametrize("n_words", [None, 51])
+def test_cuts_keep_one_worker_for_each_task(docs, n_words):
+    """Python functions in a row would each hold a worker: one packs the texts before the shuffle, one cuts behind it."""
+    plan = repeated_passages.without_repeats(docs, n_words=n_words)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def test_top_k_matches_all_scores(spark):
     rng = np.random.default_rng(5)
     vectors = np.concatenate([rng.integers(-9, 9, (150, 6)), np.tile([3, 1, -2, 5, 0, 1], (60, 1))])
