@@ -39,6 +39,10 @@ def test_training_split_and_quality(spark, sf001, small_model):
     assert meta["features"] == TREE_FEATURES and len(meta["vocabulary"]) == 25
 
 
+def test_a_fit_has_no_more_partitions_than_run_at_once():
+    assert [M.fit_partitions(rows, 12) for rows in (0, 20_000, 100_000, 2_000_000, 20_000_000, 60_000_000)] == [1, 1, 5, 12, 12, 30]
+
+
 def test_reloaded_model_scores_the_same(spark, small_model):
     home, _ = small_model
     split = spark.read.parquet(f"{home}/split").where("split = 'test'")
