@@ -318,6 +318,19 @@ def test_next_rows_over_ranges(spark, monkeypatch):
     assert found == {a: f"t{b}" for a, b in zip(ids, [*ids[1:], ids[0]], strict=True)}
 
 
+def test_a_toxicity_fit_gets_telling_terms_only(spark, monkeypatch):
+    """Made-up texts: one word marks the toxic ones, and each has 200 words that stand nowhere else."""
+    rows = [(i, " ".join([*(f"w{i}x{k}" for k in range(200)), "zorgish" if i % 4 == 0 else "kind"]), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda terms, counts, labels: seen.append((terms, counts, labels)) or fit(terms, counts, labels))
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    terms, counts, labels = seen[0]
+    # A marking word counts whole and by its beginnings of 4, 5 and 6 bytes.
+    assert sorted(set(terms)) == sorted(model.terms) and len(model.terms) == 5
+    assert counts.tolist() == [4 if toxic else 1 for _, _, toxic in rows] and labels.tolist() == [toxic for _, _, toxic in rows]
+
+
 def test_toxicity_model_on_held_out_rows(spark):
     """Made-up insults: one word is toxic in any form, another only next to a group's name."""
     rng = random.Random(6)
