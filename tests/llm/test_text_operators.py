@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,14 @@ def test_piece_ids_equal_the_library(docs, texts):
         assert found[3 * i]["decoded"] == model.decode(ids)
 
 
+def test_words_of_letters_are_neither_cleaned_nor_split(monkeypatch):
+    table, text = token_blocks.WordTable(jobs.tokenizer_file(jobs.WORD_TOKENIZER)), "größe kitten!? Kitten; xyzzy, naïve (2019)"
+    seen, own = [], table._ids
+    monkeypatch.setattr(table, "_ids", lambda texts: seen.extend(texts) or own(texts))
+    assert np.frombuffer(table.encode([text])[0], "<u4").tolist() == table.tokenizer.encode(text, add_special_tokens=False).ids
+    assert not any(c.isalpha() for words in seen for c in words)
+
+
 def test_joined_words_encode_as_the_library_does(monkeypatch):
     """Made-up strings of marks, special tokens, odd white space, combining marks and mixed case, in several batches."""
     monkeypatch.setattr(token_blocks, "JOINED_WORDS", 7)
