@@ -112,6 +112,13 @@ def test_piece_ids_equal_the_library(docs, texts):
         assert found[3 * i]["decoded"] == model.decode(ids)
 
 
+def test_pieces_of_a_large_batch_come_a_few_rows_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200), "text": [f"row {i}" for i in range(1200)]})
+    parts = list(pieces.coded(iter([batch]), "text", ["doc_id", "text", "ids", "decoded"], jobs.tokenizer_file(jobs.PIECE_MODEL)))
+    assert [part.num_rows for part in parts] == [500, 500, 200]
+    assert [x for part in parts for x in part.column("decoded").to_pylist()] == [f"row {i}" for i in range(1200)]
+
+
 def test_words_of_letters_are_neither_cleaned_nor_split(monkeypatch):
     table, text = token_blocks.WordTable(jobs.tokenizer_file(jobs.WORD_TOKENIZER)), "größe kitten!? Kitten; xyzzy, naïve (2019)"
     seen, own = [], table._ids
