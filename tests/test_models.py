@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -43,6 +44,17 @@ def test_a_fit_has_no_more_partitions_than_run_at_once():
     assert [M.fit_partitions(rows, 12) for rows in (0, 20_000, 100_000, 2_000_000, 20_000_000, 60_000_000)] == [1, 1, 5, 12, 12, 30]
 
 
+def test_a_fit_reads_two_columns_spread_evenly_over_its_partitions(spark):
+    rows = spark.range(0, 50_001, numPartitions=1).select(F.col("id").alias("a"), (F.col("id") % 2).alias("label"))
+    data = M.fit_input(rows, VectorAssembler(inputCols=["a"], outputCol="features"))
+    sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == M.fit_partitions(50_001, spark.sparkContext.defaultParallelism) > 1
+    assert sum(sizes) == 50_001 and max(sizes) - min(sizes) <= 1
+    # Nothing of how the rows were made is left in the plan.
+    plan = data._jdf.queryExecution().executedPlan().toString()
+    assert data.columns == ["features", "label"] and "ExistingRDD" in plan and "Range" not in plan and "Exchange" not in plan
+
+
 def test_reloaded_model_scores_the_same(spark, small_model):
     home, _ = small_model
     split = spark.read.parquet(f"{home}/split").where("split = 'test'")
